@@ -1,23 +1,36 @@
 """Shortest paths and reachability on the road network, as iterative joins.
 
-The search is a semi-naive Bellman-Ford: each round extends only the paths that
-improved in the previous round by one edge, keeps the best distance per
-(origin, node), and stops when nothing improves. A round is one join of the
-frontier with the edge list (fan-out = out-degree of a node) and one grouped
-minimum; rows never pair up beyond a node's out-edges. The edge list is the
-road network, whose size is checked before it is broadcast. Lineage is cut
-every round with a reliable checkpoint in the session's checkpoint folder, so a
-lost executor recomputes at most one round.
+The search is a semi-naive Bellman-Ford. The state holds the best known
+distance per ``(origin, node)`` and marks the rows that improved in the last
+round (the frontier). A round joins only the frontier with the edge list
+(fan-out = out-degree of a node, so rows never pair up beyond a node's
+out-edges), and folds the candidates into the state with one grouped minimum.
+The search stops when no row improves.
+
+Each round ends by writing the state to a fresh folder below the session's
+checkpoint folder and reading it back: one job per round that cuts the lineage
+(the plan stays one round deep), and a lost executor recomputes at most one
+round. The edge list is the road network,
+a fixed-size input whose row count is checked before it is broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadpulse.operators.joins import broadcast_if_small
+from roadpulse.sources.storage import materialize, scratch_dir
+
+
+def _write_round(state: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Write one round's state; the number of improved rows is observed while
+    writing, so the convergence test costs no extra job."""
+    seen = Observation()
+    written = materialize(state.observe(seen, F.count_if(F.col("fresh")).alias("fresh")), folder)
+    return written, int(seen.get["fresh"])
 
 
 def shortest_paths(
@@ -35,41 +48,38 @@ def shortest_paths(
     so ``origin == node`` appears only through a cycle.
     """
     g = list(group_cols)
+    work = scratch_dir(edges.sparkSession, "shortest_paths")
     edges = edges.select(*g, "src", "dst", F.col("w").cast("double").alias("w"))
-    edges = edges.groupBy(*g, "src", "dst").agg(F.min("w").alias("w"))
-    edges = edges.checkpoint()
+    edges = materialize(edges.groupBy(*g, "src", "dst").agg(F.min("w").alias("w")), f"{work}/edges")
     side = broadcast_if_small(edges)
 
     start = edges.select(*g, F.col("src").alias("origin"), F.col("dst").alias("node"), F.col("w").alias("dist"))
     if origins is not None:
         start = start.join(origins.select(*g, "origin").distinct(), [*g, "origin"], "left_semi")
-    best = start.groupBy(*g, "origin", "node").agg(F.min("dist").alias("dist")).checkpoint()
-    frontier = best
+    state = start.groupBy(*g, "origin", "node").agg(F.min("dist").alias("dist")).withColumn("fresh", F.lit(True))
+    state, fresh_rows = _write_round(state, f"{work}/round=0")
     rounds = 0
-    while not frontier.isEmpty():
+    while fresh_rows > 0:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             break
+        frontier = state.where("fresh")
         cond = [F.col(f"f.{c}") == F.col(f"e.{c}") for c in g] + [F.col("f.node") == F.col("e.src")]
-        step = frontier.alias("f").join(side.alias("e"), cond)
-        cand = step.select(
+        cand = frontier.alias("f").join(side.alias("e"), cond).select(
             *[F.col(f"f.{c}").alias(c) for c in g],
             F.col("f.origin").alias("origin"),
             F.col("e.dst").alias("node"),
             (F.col("f.dist") + F.col("e.w")).alias("dist"),
+            F.lit(True).alias("is_cand"),
         )
-        cand = cand.groupBy(*g, "origin", "node").agg(F.min("dist").alias("dist"))
-        improved = (
-            cand.alias("c")
-            .join(best.alias("b"), [*g, "origin", "node"], "left")
-            .where(F.col("b.dist").isNull() | (F.col("c.dist") < F.col("b.dist")))
-            .select(*g, "origin", "node", F.col("c.dist").alias("dist"))
-        ).checkpoint()
-        best = (
-            best.unionByName(improved).groupBy(*g, "origin", "node").agg(F.min("dist").alias("dist")).checkpoint()
+        known = state.select(*g, "origin", "node", "dist", F.lit(False).alias("is_cand"))
+        merged = known.unionByName(cand).groupBy(*g, "origin", "node").agg(
+            F.min("dist").alias("dist"),
+            F.min(F.when(~F.col("is_cand"), F.col("dist"))).alias("_old"),
         )
-        frontier = improved
-    return best
+        fresh = F.col("_old").isNull() | (F.col("dist") < F.col("_old"))
+        state, fresh_rows = _write_round(merged.select(*g, "origin", "node", "dist", fresh.alias("fresh")), f"{work}/round={rounds}")
+    return state.drop("fresh")
 
 
 def all_pairs(edges: DataFrame, group_cols: Sequence[str] = (), origins: DataFrame | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from roadpulse.operators.observations import observations, with_run_day
 from roadpulse.plans.simlog import QUEUE_SPEED
 from roadpulse.plans.vehicles import traversals_of
 from roadpulse.sources import tables
+from roadpulse.sources.storage import materialize, scratch_dir
 
 FORECAST_LAGS = 3
 FORECAST_HORIZONS = (1, 5)
@@ -39,10 +40,10 @@ def _regressor(features: list[str], label: str) -> Pipeline:
 
 
 def _split_last_day(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Materialise the examples once (a reliable checkpoint in the session's
-    checkpoint folder; the trainer makes one pass per tree), then hold out the
-    last run day."""
-    df = df.checkpoint()
+    """Materialise the examples once (written below the session's checkpoint
+    folder; the trainer makes one pass per tree), then hold out the last run
+    day."""
+    df = materialize(df, scratch_dir(df.sparkSession, "model_examples"))
     last = df.agg(F.max("run_day")).scalar()
     return df.where(F.col("run_day") < last), df.where(F.col("run_day") == last)
 

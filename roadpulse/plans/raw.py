@@ -107,9 +107,10 @@ def link_spacing_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def nearest_rank_percentiles(df: DataFrame, key: str, value: str, probs: dict[str, float]) -> DataFrame:
+def nearest_rank_percentiles(df: DataFrame, key: str, value: str, percents: dict[str, int]) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``key``: the value at
-    1-based position ceil(p * n) of the ascending order.
+    1-based position ceil(p * n) of the ascending order, with p given in whole
+    percent so the position is computed in integer arithmetic.
 
     Values are first counted per ``(key, value)``, so the ordered window runs
     over distinct values only (bounded by the value resolution, not by the
@@ -119,9 +120,12 @@ def nearest_rank_percentiles(df: DataFrame, key: str, value: str, probs: dict[st
     running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(key)
     counts = counts.withColumns({"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(whole)})
+
+    def position(pct: int) -> F.Column:
+        return F.floor((F.col("_n") * pct + 99) / 100)
+
     picks = {
-        name: F.min(F.when(F.col("_cum") >= F.ceil(F.lit(p) * F.col("_n")), F.col(value))).alias(name)
-        for name, p in probs.items()
+        name: F.min(F.when(F.col("_cum") >= position(pct), F.col(value))).alias(name) for name, pct in percents.items()
     }
     return counts.groupBy(key).agg(*picks.values())
 
@@ -129,7 +133,7 @@ def nearest_rank_percentiles(df: DataFrame, key: str, value: str, probs: dict[st
 def link_speed_percentiles(spark: SparkSession, root: str) -> DataFrame:
     obs = _obs(spark, root)
     counts = obs.groupBy("link").agg(F.count("speed").alias("speed_n"))
-    pct = nearest_rank_percentiles(obs, "link", "speed", {"p50": 0.5, "p85": 0.85})
+    pct = nearest_rank_percentiles(obs, "link", "speed", {"p50": 50, "p85": 85})
     return counts.join(pct, "link", "left").select("link", "speed_n", "p50", "p85")
 
 

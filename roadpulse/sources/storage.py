@@ -78,3 +78,10 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     from roadpulse.session import checkpoint_root
 
     return f"{checkpoint_root(spark)}/{purpose}/{new_version_id()}"
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` (Parquet) and read it back: one job that cuts
+    the lineage, on storage that outlives any executor."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
