@@ -25,6 +25,21 @@ from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.sources.storage import materialize, scratch_dir
 
 
+# Edges a path may grow by within one round, before the round's single write.
+HOPS_PER_ROUND = 4
+
+
+def _extend(paths: DataFrame, edges: DataFrame, g: list[str]) -> DataFrame:
+    """Paths one edge longer: join on the path's last node."""
+    cond = [F.col(f"f.{c}") == F.col(f"e.{c}") for c in g] + [F.col("f.node") == F.col("e.src")]
+    return paths.alias("f").join(edges.alias("e"), cond).select(
+        *[F.col(f"f.{c}").alias(c) for c in g],
+        F.col("f.origin").alias("origin"),
+        F.col("e.dst").alias("node"),
+        (F.col("f.dist") + F.col("e.w")).alias("dist"),
+    )
+
+
 def _write_round(state: DataFrame, folder: str) -> tuple[DataFrame, int]:
     """Write one round's state; the number of improved rows is observed while
     writing, so the convergence test costs no extra job."""
@@ -38,6 +53,7 @@ def shortest_paths(
     group_cols: Sequence[str] = (),
     origins: DataFrame | None = None,
     max_rounds: int | None = None,
+    hops_per_round: int = HOPS_PER_ROUND,
 ) -> DataFrame:
     """Minimum total weight from every origin to every reachable node.
 
@@ -63,15 +79,17 @@ def shortest_paths(
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             break
-        frontier = state.where("fresh")
-        cond = [F.col(f"f.{c}") == F.col(f"e.{c}") for c in g] + [F.col("f.node") == F.col("e.src")]
-        cand = frontier.alias("f").join(side.alias("e"), cond).select(
-            *[F.col(f"f.{c}").alias(c) for c in g],
-            F.col("f.origin").alias("origin"),
-            F.col("e.dst").alias("node"),
-            (F.col("f.dist") + F.col("e.w")).alias("dist"),
-            F.lit(True).alias("is_cand"),
-        )
+        # Extend the frontier by up to ``hops_per_round`` edges in one plan (each
+        # step fans out by a node's out-degree), then fold once.
+        step = state.where("fresh").select(*g, "origin", "node", "dist")
+        reached = []
+        for _ in range(hops_per_round):
+            step = _extend(step, side, g)
+            reached.append(step)
+        cand = reached[0]
+        for more in reached[1:]:
+            cand = cand.unionByName(more)
+        cand = cand.withColumn("is_cand", F.lit(True))
         known = state.select(*g, "origin", "node", "dist", F.lit(False).alias("is_cand"))
         merged = known.unionByName(cand).groupBy(*g, "origin", "node").agg(
             F.min("dist").alias("dist"),

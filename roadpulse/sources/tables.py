@@ -39,8 +39,23 @@ def sim_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sim_log")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-record work at least one partition per core.
+
+    A captured topic with fewer input splits than the cluster has cores (one
+    Parquet row group, one small file) would decode on a handful of tasks; such
+    an input is redistributed round-robin. Large inputs already have more splits
+    than cores and are returned as they are, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_records")
+    """The captured topic, spread over the cores for decoding."""
+    return spread(read_table(spark, root, "feed_records"))
 
 
 def raw_positions(spark: SparkSession, root: str) -> DataFrame:

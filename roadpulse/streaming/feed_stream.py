@@ -34,6 +34,7 @@ from roadpulse import schemas
 from roadpulse.functions.messages import KIND_DATA, KIND_MARKER, decode_payload
 from roadpulse.plans.ingest import ORDER_COLS, RAW_COLUMNS, link_stats_of, order_key
 from roadpulse.sources import storage
+from roadpulse.sources.tables import spread
 
 DEFAULT_TRIGGER = "2 seconds"
 
@@ -116,7 +117,7 @@ class FeedIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_payload(batch.select(*ORDER_COLS, "value")).persist()
+        decoded = decode_payload(spread(batch.select(*ORDER_COLS, "value"))).persist()
         try:
             epoch = self._epoch_for(spark, decoded)
             if epoch is None:
