@@ -261,3 +261,88 @@ def replay_feed_by_tick(spark: SparkSession, root: str) -> DataFrame:
     out = decoded.join(numbered, "time", "left")
     batch = F.when(F.col("_first"), F.lit(0).cast("bigint")).otherwise(F.col("_batch"))
     return out.select("partition", "offset", batch.alias("batch"), "time", F.col("text").alias("value"))
+
+
+# ---------------------------------------------------------------------------
+# Jobs with side effects
+
+
+def marker_literal(epoch: dict) -> Column:
+    """A persisted epoch row as the marker struct the gating rules compare with."""
+    return F.struct(
+        F.lit(epoch["timestamp"]).cast("timestamp").alias("timestamp"),
+        F.lit(epoch["partition"]).cast("int").alias("partition"),
+        F.lit(epoch["offset"]).cast("bigint").alias("offset"),
+        F.lit(epoch["time"]).cast("timestamp_ntz").alias("time"),
+    )
+
+
+def persist_epoch(spark: SparkSession, records: DataFrame, out_dir: str) -> dict | None:
+    """The run start for ``out_dir``: the persisted one, or the first marker of
+    ``records`` written as a one-row table (before any other output)."""
+    from roadpulse.sources import storage
+
+    table = f"{out_dir.rstrip('/')}/epoch"
+    stored = storage.read_latest(spark, table)
+    if stored is not None:
+        return stored.first().asDict()
+    row = marker_summary(records).first()
+    if row is None or row["first"] is None:
+        return None
+    epoch = row["first"].asDict()
+    one = spark.createDataFrame([epoch], "timestamp timestamp, partition int, offset bigint, time timestamp_ntz")
+    storage.publish(one.coalesce(1), table)
+    return epoch
+
+
+def run_ingest(
+    spark: SparkSession, records: DataFrame, out_dir: str, batch_id: int = 0, zone: str | None = None
+) -> dict[str, int]:
+    """Batch ingest of one batch of records into ``out_dir`` (Q5).
+
+    Order of writes: the epoch table (only if none is stored yet), then the raw
+    table, the link statistics and the quarantine of rejected records, each into
+    ``<table>/batch_id=<id>`` replacing that batch's earlier attempt. Returns the
+    number of records per outcome (``stored`` and each reject reason).
+    """
+    from roadpulse.sources.tables import spread
+
+    records = spread(records)
+    epoch = persist_epoch(spark, records, out_dir)
+    marker = marker_literal(epoch) if epoch else F.lit(None).cast(
+        "struct<timestamp:timestamp,partition:int,offset:bigint,time:timestamp_ntz>"
+    )
+    classified = classify(records, marker).persist()
+    try:
+        base = out_dir.rstrip("/")
+        kept = classified.where(F.col("reason").isNull())
+        kept.withColumn("time", shift_zone("time", zone)).select(*RAW_COLUMNS).write.mode("overwrite").parquet(
+            f"{base}/raw/batch_id={batch_id}"
+        )
+        if epoch:
+            link_stats_of(kept, marker.getField("time")).write.mode("overwrite").parquet(
+                f"{base}/link_stats/batch_id={batch_id}"
+            )
+        rejected = classified.where(F.col("reason").isNotNull()).select(*ORDER_COLS, "reason", "value")
+        rejected.write.mode("overwrite").partitionBy("reason").parquet(f"{base}/quarantine/batch_id={batch_id}")
+        counts = classified.groupBy(F.coalesce("reason", F.lit("stored")).alias("outcome")).count().collect()
+    finally:
+        classified.unpersist()
+    out = {r["outcome"]: int(r["count"]) for r in counts}
+    return {k: out.get(k, 0) for k in ("stored", *REASONS)}
+
+
+def write_replay(replay: DataFrame, folder: str) -> None:
+    """Write replay batches as one folder per batch (``batch=<n>``), each batch's
+    records in (partition, offset) order; batch 0 holds only the first marker."""
+    ordered = replay.repartitionByRange("batch").sortWithinPartitions("batch", "partition", "offset")
+    ordered.write.mode("errorifexists").partitionBy("batch").parquet(folder)
+
+
+def publish_replay(spark: SparkSession, folder: str, landing: str, batches: list[int]) -> None:
+    """Copy replay batches to ``landing`` one message group at a time, in
+    ascending batch order, so a file stream reading one group per trigger sees
+    the marker first and then the ticks in order."""
+    for b in sorted(batches):
+        group = spark.read.parquet(f"{folder.rstrip('/')}/batch={b}")
+        group.coalesce(1).write.mode("errorifexists").parquet(f"{landing.rstrip('/')}/group={b:09d}")
