@@ -64,7 +64,7 @@ def number_field(obj, key: str) -> Column:
 
 
 def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the decoded message columns to a frame of raw records (X4, S7).
+    """Add the decoded message columns to a frame of raw records.
 
     Added columns: ``text``, ``is_json``, ``name``, ``origin``, ``destination``,
     ``time_text``, ``time`` (timestamp_ntz), ``link``, ``position``, ``spacing``,
@@ -102,14 +102,14 @@ def encode_message(
     speed="speed",
 ) -> Column:
     """One JSON object per row with all eight keys; nulls are written as JSON
-    null and the time in wire format (X3)."""
+    null and the time in wire format."""
     cols = [name, origin, destination, format_wire_time(time), link, position, spacing, speed]
     struct = F.struct(*[_col(c).alias(k) for c, k in zip(cols, MESSAGE_FIELDS)])
     return F.to_json(struct, {"ignoreNullFields": "false"})
 
 
 def encode_marker(start) -> Column:
-    """The start marker: the run start as time, the string "null" elsewhere (U1)."""
+    """The start marker: the run start as time, the string "null" elsewhere."""
     values = {k: F.lit(MARKER_NAME) for k in MESSAGE_FIELDS}
     values["time"] = format_wire_time(start)
     struct = F.struct(*[values[k].alias(k) for k in MESSAGE_FIELDS])

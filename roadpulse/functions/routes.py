@@ -15,7 +15,7 @@ def _col(c) -> Column:
 
 def route_distance(links, observations, first, last, link_length: float = DEFAULT_LINK_LENGTH) -> Column:
     """Distance travelled from the number of distinct links ``k``, the number of
-    observations ``n`` and the first and last positions (X10).
+    observations ``n`` and the first and last positions.
 
     * k = 1, n = 1: 0
     * k = 1, n > 1: last - first (negative when the vehicle was seen moving back)

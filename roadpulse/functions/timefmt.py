@@ -34,22 +34,22 @@ def parse_wire_time(text) -> Column:
 
 
 def format_wire_time(ts) -> Column:
-    """Timestamp to the wire format, dropping sub-seconds (X2)."""
+    """Timestamp to the wire format, dropping sub-seconds."""
     return F.date_format(_col(ts), WIRE_FORMAT)
 
 
 def absolute_time(seconds, start) -> Column:
-    """``start`` plus a whole number of seconds (X1)."""
+    """``start`` plus a whole number of seconds."""
     return F.timestamp_add("SECOND", _col(seconds), _col(start))
 
 
 def elapsed_seconds(ts, epoch) -> Column:
-    """Whole seconds from ``epoch`` to ``ts`` (X7); negative before the epoch."""
+    """Whole seconds from ``epoch`` to ``ts``; negative before the epoch."""
     return F.timestamp_diff("SECOND", _col(epoch), _col(ts))
 
 
 def shift_zone(ts, zone: str | None) -> Column:
-    """Re-express a UTC wall clock in ``zone`` (X6); no shift when ``zone`` is None."""
+    """Re-express a UTC wall clock in ``zone``; no shift when ``zone`` is None."""
     if zone is None:
         return _col(ts)
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts))

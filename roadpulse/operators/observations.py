@@ -25,13 +25,13 @@ DEFAULT_STEP = 5
 
 
 def on_road(link="link") -> Column:
-    """True unless the link is an off-road state; a null link passes (P4)."""
+    """True unless the link is an off-road state; a null link passes."""
     c = F.col(link) if isinstance(link, str) else link
     return c.isNull() | ~c.isin(*OFF_ROAD_STATES)
 
 
 def on_step(t="t", step: int = DEFAULT_STEP) -> Column:
-    """True on exact sampling steps t = 0, step, 2*step, ... (P2)."""
+    """True on exact sampling steps t = 0, step, 2*step, ...."""
     c = F.col(t) if isinstance(t, str) else t
     return (c >= 0) & (c % step == 0)
 
@@ -66,5 +66,5 @@ def step_rows(log: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
 
 def feed_log_rows(log: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
     """Log rows the feed publishes: t >= 0 on a step and on road (null link
-    passes); repeats stay (P2, P4)."""
+    passes); repeats stay."""
     return log.where(on_step("t", step) & on_road("link"))

@@ -1,4 +1,4 @@
-"""Extremes with all ties, and top-k with ties at the cut (K1, A4, J1).
+"""Extremes with all ties, and top-k with ties at the cut.
 
 Both use ``rank()`` over a global ordering. Spark plans a filter on a rank as a
 ``WindowGroupLimit`` on each map partition before the single-partition exchange,

@@ -1,7 +1,7 @@
 """From the simulator's trajectory log to the JSON message feed, and back.
 
 * ``prepare_feed``: the start marker, then one JSON message per on-road log row
-  on a sampling step, stamped ``start + t`` (Q4).
+  on a sampling step, stamped ``start + t``.
 * ``log_to_raw``: the raw telemetry rows that decoding that feed would give.
 * ``encode_positions``: stored telemetry rows back into feed messages.
 
@@ -35,7 +35,7 @@ def _start_lit(start) -> F.Column:
 
 
 def normalized_log(log: DataFrame, start=DEFAULT_START) -> DataFrame:
-    """Feed rows with message column names and absolute times (P1, P3, X1)."""
+    """Feed rows with message column names and absolute times."""
     return log.select(
         "t",
         "name",
@@ -74,7 +74,7 @@ def dropped_counts(log: DataFrame, step: int = DEFAULT_STEP) -> dict[str, int]:
 
 
 def write_feed(feed: DataFrame, path: str, fmt: str = "text", partitions: int | None = None, **options) -> None:
-    """Write the feed marker first, then ticks ascending (S2, K2).
+    """Write the feed marker first, then ticks ascending.
 
     ``fmt='text'`` writes one JSON message per line into ordered part files;
     ``fmt='kafka'`` publishes to the topic named in ``options`` (unkeyed).

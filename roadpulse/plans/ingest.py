@@ -107,13 +107,13 @@ def kept_messages(records: DataFrame, marker: Column | None = None) -> DataFrame
 
 
 def ingested_rows(records: DataFrame, marker: Column | None = None, zone: str | None = None) -> DataFrame:
-    """Rows of the raw telemetry table written by ingest (Q5 raw branch)."""
+    """Rows of the raw telemetry table written by ingest."""
     kept = kept_messages(records, marker)
     return kept.withColumn("time", shift_zone("time", zone)).select(*RAW_COLUMNS)
 
 
 def link_stats_of(kept: DataFrame, epoch: Column) -> DataFrame:
-    """Per-link, per-elapsed-second statistics of kept messages (A1, T5).
+    """Per-link, per-elapsed-second statistics of kept messages.
 
     ``vcount`` counts messages with a link (0 for the null-link group); the speed
     sum and count are kept beside the mean so partial rows of different batches
@@ -172,7 +172,7 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tap_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Every record decoded without a schema and classified (S7)."""
+    """Every record decoded without a schema and classified."""
     decoded = decode_feed(tables.feed_records(spark, root))
     return decoded.select("partition", "offset", "timestamp", "text", "is_json", "kind", "name", "time_text")
 
@@ -298,7 +298,7 @@ def persist_epoch(spark: SparkSession, records: DataFrame, out_dir: str) -> dict
 def run_ingest(
     spark: SparkSession, records: DataFrame, out_dir: str, batch_id: int = 0, zone: str | None = None
 ) -> dict[str, int]:
-    """Batch ingest of one batch of records into ``out_dir`` (Q5).
+    """Batch ingest of one batch of records into ``out_dir``.
 
     Order of writes: the epoch table (only if none is stored yet), then the raw
     table, the link statistics and the quarantine of rejected records, each into

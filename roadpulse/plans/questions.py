@@ -1,10 +1,10 @@
 """The three standard questions and the full rankings behind them.
 
 * Least-occupied links: fewest observations in an elapsed-second range of the
-  stored link statistics (Q1).
-* Fastest links: highest mean raw speed in a time range of the raw table (Q2).
+  stored link statistics.
+* Fastest links: highest mean raw speed in a time range of the raw table.
 * Longest routes: vehicles that travelled furthest in a time range, by the
-  link-count route formula (Q3).
+  link-count route formula.
 
 Every question returns all tied rows, and an empty range gives no rows. Groups
 are reduced with partial aggregation before any shuffle, and the first and last
@@ -40,7 +40,7 @@ def _ts(value) -> F.Column:
 
 
 def in_elapsed_range(stats: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-    """Rows with lo <= time <= hi; a missing bound is open (P7)."""
+    """Rows with lo <= time <= hi; a missing bound is open."""
     cond = F.lit(True)
     if lo is not None:
         cond = cond & (F.col("time") >= lo)
@@ -51,16 +51,16 @@ def in_elapsed_range(stats: DataFrame, lo: int | None, hi: int | None) -> DataFr
 
 def in_time_range(raw: DataFrame, lo, hi) -> DataFrame:
     """Rows with lo <= time <= hi, compared on the bare column so the bounds
-    reach the Parquet scan (P8)."""
+    reach the Parquet scan."""
     return raw.where(F.col("time").between(_ts(lo), _ts(hi)))
 
 
 # ---------------------------------------------------------------------------
-# Q1 and the totals behind it
+# Least-occupied links and the totals behind them
 
 
 def link_totals_of(stats: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Total observations per link (A2), with the number of partial rows and of
+    """Total observations per link, with the number of partial rows and of
     distinct elapsed seconds. Partial rows are summed as stored."""
     rows = in_elapsed_range(stats, lo, hi)
     return rows.groupBy("link").agg(
@@ -87,11 +87,11 @@ def link_totals(spark: SparkSession, root: str, lo: int | None = None, hi: int |
 
 
 # ---------------------------------------------------------------------------
-# Q2 and the ranking behind it
+# Fastest links and the ranking behind them
 
 
 def link_speeds(raw: DataFrame, lo=DEFAULT_LO_T, hi=DEFAULT_HI_T) -> DataFrame:
-    """Mean raw speed per link in the range, every stored row counted (A3).
+    """Mean raw speed per link in the range, every stored row counted.
 
     The mean is summed exactly, so equal speed multisets tie bit for bit."""
     rows = in_time_range(raw, lo, hi)
@@ -117,13 +117,13 @@ def link_mean_speeds(spark: SparkSession, root: str, lo=DEFAULT_LO_T, hi=DEFAULT
 
 
 # ---------------------------------------------------------------------------
-# Q3 and its relatives
+# Longest routes and their relatives
 
 
 def route_table(raw: DataFrame, lo=DEFAULT_LO_T, hi=DEFAULT_HI_T, link_length: float = DEFAULT_LINK_LENGTH) -> DataFrame:
     """Per name (null name is one group): distinct links (a null link counts as
     one value), observations, first and last position in (time, seq) order and
-    the route distance (A5, A6, X8-X10)."""
+    the route distance."""
     rows = in_time_range(raw, lo, hi)
     order = F.struct("time", "seq")
     grouped = rows.groupBy("name").agg(

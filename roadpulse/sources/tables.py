@@ -19,7 +19,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Scan one of the stored tables (S5).
+    """Scan one of the stored tables.
 
     ``fmt`` selects the storage format; Parquet is the default. Other formats
     (for example a document-store connector) take their location in ``options``.

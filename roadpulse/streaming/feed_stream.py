@@ -1,4 +1,4 @@
-"""Structured Streaming ingest of the message topic (T1-T5).
+"""Structured Streaming ingest of the message topic.
 
 One checkpointed streaming query reads the topic and hands every micro-batch to
 ``foreachBatch``. Per batch it:
@@ -49,7 +49,7 @@ def read_feed_stream(
     max_files_per_trigger: int | None = None,
     **options,
 ) -> DataFrame:
-    """The topic as a streaming DataFrame with the record columns (S1).
+    """The topic as a streaming DataFrame with the record columns.
 
     ``fmt='kafka'`` subscribes through the Kafka source (``options`` carry the
     bootstrap servers and topic); file formats read a landing folder of
@@ -95,7 +95,7 @@ Output = Callable[[DataFrame, int, dict, str], None]
 
 
 class FeedIngest:
-    """The ``foreachBatch`` function of the ingest stream (T2)."""
+    """The ``foreachBatch`` function of the ingest stream."""
 
     def __init__(self, out_dir: str, outputs: dict[str, Output]):
         self.out_dir = out_dir.rstrip("/")
@@ -153,7 +153,7 @@ def start_ingest(
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start the checkpointed ingest query (T1): processing-time trigger every
+    """Start the checkpointed ingest query: processing-time trigger every
     ``trigger`` (2 seconds by default), or one pass over what is available."""
     writer = stream.writeStream.foreachBatch(FeedIngest(out_dir, outputs)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

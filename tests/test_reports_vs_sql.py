@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, run by DuckDB over the same tables."""
+"""Each report against the SQL statement of its rows, run by DuckDB over the same tables."""
 
 from pathlib import Path
 
