@@ -36,16 +36,25 @@ def on_step(t="t", step: int = DEFAULT_STEP) -> Column:
     return (c >= 0) & (c % step == 0)
 
 
-def observations(raw: DataFrame) -> DataFrame:
+def observations(raw: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Usable raw rows: time, name and link present, not a stored start marker,
-    one row per ``seq`` (retried writes repeat identical rows)."""
+    one row per ``seq`` (retried writes repeat identical rows).
+
+    With ``columns`` only ``seq`` and those columns are kept. Since copies are
+    identical, one row per ``seq`` is then a plain ``distinct`` over the kept
+    columns: a hash aggregation that shuffles only what the report reads,
+    instead of the sort-based ``first()`` aggregation of ``dropDuplicates``.
+    """
     usable = (
         F.col("time").isNotNull()
         & F.col("name").isNotNull()
         & F.col("link").isNotNull()
         & (F.col("name") != MARKER_NAME)
     )
-    return raw.where(usable).dropDuplicates(["seq"])
+    kept = raw.where(usable)
+    if columns is None:
+        return kept.dropDuplicates(["seq"])
+    return kept.select("seq", *[c for c in dict.fromkeys(columns) if c != "seq"]).distinct()
 
 
 def with_run_day(df: DataFrame) -> DataFrame:

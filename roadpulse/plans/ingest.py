@@ -305,6 +305,7 @@ def run_ingest(
     ``<table>/batch_id=<id>`` replacing that batch's earlier attempt. Returns the
     number of records per outcome (``stored`` and each reject reason).
     """
+    from roadpulse.sources import sinks
     from roadpulse.sources.tables import spread
 
     records = spread(records)
@@ -316,13 +317,9 @@ def run_ingest(
     try:
         base = out_dir.rstrip("/")
         kept = classified.where(F.col("reason").isNull())
-        kept.withColumn("time", shift_zone("time", zone)).select(*RAW_COLUMNS).write.mode("overwrite").parquet(
-            f"{base}/raw/batch_id={batch_id}"
-        )
+        sinks.write_raw(kept, f"{base}/raw", zone=zone, batch_id=batch_id)
         if epoch:
-            link_stats_of(kept, marker.getField("time")).write.mode("overwrite").parquet(
-                f"{base}/link_stats/batch_id={batch_id}"
-            )
+            sinks.write_link_stats(link_stats_of(kept, marker.getField("time")), f"{base}/link_stats", batch_id=batch_id)
         rejected = classified.where(F.col("reason").isNotNull()).select(*ORDER_COLS, "reason", "value")
         rejected.write.mode("overwrite").partitionBy("reason").parquet(f"{base}/quarantine/batch_id={batch_id}")
         counts = classified.groupBy(F.coalesce("reason", F.lit("stored")).alias("outcome")).count().collect()

@@ -50,7 +50,7 @@ def _split_last_day(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def minute_speeds(spark: SparkSession, root: str) -> DataFrame:
     """Mean observed speed per (run day, link, minute) with network attributes."""
-    obs = with_run_day(observations(tables.raw_positions(spark, root)))
+    obs = with_run_day(observations(tables.raw_positions(spark, root), ["link", "time", "speed"]))
     per = obs.groupBy("run_day", "link", F.date_trunc("minute", "time").alias("minute")).agg(
         F.avg(F.col("speed").cast("double")).alias("speed"),
         F.count(F.lit(1)).alias("samples"),
@@ -116,7 +116,7 @@ def link_speed_forecast(spark: SparkSession, root: str) -> DataFrame:
 def traversal_examples(spark: SparkSession, root: str) -> DataFrame:
     """Observed link traversals (visits with two or more observations) with link
     attributes, hour of day and the link's queued share in the simulator log."""
-    obs = with_run_day(observations(tables.raw_positions(spark, root)))
+    obs = with_run_day(observations(tables.raw_positions(spark, root), ["name", "time", "link"]))
     visits = traversals_of(obs).where(F.col("observations") >= 2)
     network = tables.road_links(spark, root).select(
         F.col("link_id").alias("link"), "length", "free_flow_speed", "lanes", "signal_group"

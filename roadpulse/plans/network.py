@@ -48,7 +48,7 @@ def observed_shortest_times(spark: SparkSession, root: str) -> DataFrame:
     """Per run day, shortest travel times between boundary nodes (nodes with one
     outgoing link), weighting each link by length over that day's mean observed
     speed when positive, else over its free-flow speed."""
-    obs = with_run_day(observations(tables.raw_positions(spark, root)))
+    obs = with_run_day(observations(tables.raw_positions(spark, root), ["link", "time", "speed"]))
     links = tables.road_links(spark, root)
     speeds = obs.groupBy("run_day", "link").agg(F.avg(F.col("speed").cast("double")).alias("obs_speed"))
     # The run days, one per daily run, as a scalar array; every day gets its own
@@ -72,7 +72,7 @@ def route_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     """Per vehicle: consecutive observed links that are not adjacent, and the
     total length of the shortest network path that must have been driven
     between them unobserved."""
-    obs = with_run_day(observations(tables.raw_positions(spark, root)))
+    obs = with_run_day(observations(tables.raw_positions(spark, root), ["name", "time", "link"]))
     links = tables.road_links(spark, root)
     runs = with_runs(obs, ["run_day", "name"], ["time", "seq"], "link", "_run")
     seq = runs.groupBy("run_day", "name", "_run").agg(F.first("link").alias("link"))

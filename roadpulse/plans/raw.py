@@ -24,8 +24,8 @@ SKETCH_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
 
 
-def _obs(spark: SparkSession, root: str) -> DataFrame:
-    return observations(tables.raw_positions(spark, root))
+def _obs(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return observations(tables.raw_positions(spark, root), columns)
 
 
 def mean_of(col: str) -> F.Column:
@@ -80,7 +80,7 @@ def run_dedupe(spark: SparkSession, raw_path: str, table: str) -> dict[str, int]
 
 
 def link_occupancy_by_minute(spark: SparkSession, root: str) -> DataFrame:
-    obs = _obs(spark, root).withColumn("minute", minute_of("time"))
+    obs = _obs(spark, root, "link", "time", "name").withColumn("minute", minute_of("time"))
     return obs.groupBy("link", "minute").agg(
         F.count(F.lit(1)).alias("observations"),
         F.count_distinct("name").alias("vehicles"),
@@ -88,7 +88,7 @@ def link_occupancy_by_minute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_link_summary(spark: SparkSession, root: str) -> DataFrame:
-    obs = with_run_day(_obs(spark, root))
+    obs = with_run_day(_obs(spark, root, "link", "time", "name", "speed"))
     return obs.groupBy("run_day", "link").agg(
         F.count(F.lit(1)).alias("observations"),
         F.count_distinct("name").alias("vehicles"),
@@ -97,7 +97,7 @@ def daily_link_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_spacing_stats(spark: SparkSession, root: str) -> DataFrame:
-    obs = _obs(spark, root)
+    obs = _obs(spark, root, "link", "spacing")
     leader = F.col("spacing") >= 0
     return obs.groupBy("link").agg(
         F.count_if(leader).alias("leader_n"),
@@ -131,7 +131,7 @@ def nearest_rank_percentiles(df: DataFrame, key: str, value: str, percents: dict
 
 
 def link_speed_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    obs = _obs(spark, root)
+    obs = _obs(spark, root, "link", "speed")
     counts = obs.groupBy("link").agg(F.count("speed").alias("speed_n"))
     pct = nearest_rank_percentiles(obs, "link", "speed", {"p50": 50, "p85": 85})
     return counts.join(pct, "link", "left").select("link", "speed_n", "p50", "p85")
@@ -140,7 +140,7 @@ def link_speed_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_link_speed_quantiles(spark: SparkSession, root: str, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Median and 85th percentile per link from a mergeable quantile summary
     with rank error at most 1/accuracy; one pass, partial aggregation."""
-    obs = _obs(spark, root)
+    obs = _obs(spark, root, "link", "speed")
     q = F.percentile_approx("speed", [0.5, 0.85], accuracy)
     out = obs.groupBy("link").agg(F.count("speed").alias("speed_n"), q.alias("_q"))
     return out.select(
@@ -154,7 +154,7 @@ def approx_link_speed_quantiles(spark: SparkSession, root: str, accuracy: int =
 def approx_vehicles_per_link(spark: SparkSession, root: str, rsd: float = SKETCH_RSD) -> DataFrame:
     """Exact observations and a HyperLogLog estimate of distinct vehicles
     ``(run_day, name)`` per link."""
-    obs = with_run_day(_obs(spark, root))
+    obs = with_run_day(_obs(spark, root, "link", "time", "name"))
     return obs.groupBy("link").agg(
         F.count(F.lit(1)).alias("observations"),
         F.approx_count_distinct(F.struct("run_day", "name"), rsd).cast("double").alias("vehicles_estimate"),
@@ -167,7 +167,7 @@ def approx_vehicles_per_link(spark: SparkSession, root: str, rsd: float = SKETCH
 
 def unknown_links(spark: SparkSession, root: str) -> DataFrame:
     """Link values of the telemetry that name no network link."""
-    obs = _obs(spark, root)
+    obs = _obs(spark, root, "link", "time")
     network = tables.road_links(spark, root).select(F.col("link_id").alias("link"))
     return obs.join(network, "link", "left_anti").groupBy("link").agg(
         F.count(F.lit(1)).alias("observations"),
@@ -186,7 +186,7 @@ def links_never_observed(spark: SparkSession, root: str, lo=DEFAULT_LO_T, hi=DEF
 
 
 def _network_obs(spark: SparkSession, root: str, obs: DataFrame | None = None) -> DataFrame:
-    obs = _obs(spark, root) if obs is None else obs
+    obs = _obs(spark, root, "link", "time", "speed") if obs is None else obs
     network = tables.road_links(spark, root).select(
         F.col("link_id").alias("link"), "free_flow_speed", "signal_group", "length"
     )
@@ -194,7 +194,7 @@ def _network_obs(spark: SparkSession, root: str, obs: DataFrame | None = None) -
 
 
 def link_congestion_index(spark: SparkSession, root: str, lo=DEFAULT_LO_T, hi=DEFAULT_HI_T) -> DataFrame:
-    obs = observations(in_time_range(tables.raw_positions(spark, root), lo, hi))
+    obs = observations(in_time_range(tables.raw_positions(spark, root), lo, hi), ["link", "time", "speed"])
     joined = _network_obs(spark, root, obs)
     out = joined.groupBy("link").agg(
         F.count(F.lit(1)).alias("observations"),

@@ -25,8 +25,9 @@ ORDER = ("time", "seq")
 STATE_STEP_SECONDS = 5
 
 
-def vehicle_obs(spark: SparkSession, root: str) -> DataFrame:
-    return with_run_day(observations(tables.raw_positions(spark, root)))
+def vehicle_obs(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Observations with ``run_day``; ``columns`` limits what is read and shuffled."""
+    return with_run_day(observations(tables.raw_positions(spark, root), ["name", "time", *columns]))
 
 
 def _order() -> F.Column:
@@ -54,11 +55,11 @@ def trips_of(obs: DataFrame) -> DataFrame:
 
 
 def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
-    return trips_of(vehicle_obs(spark, root))
+    return trips_of(vehicle_obs(spark, root, "link", "origin", "destination"))
 
 
 def od_matrix(spark: SparkSession, root: str) -> DataFrame:
-    trips = trips_of(vehicle_obs(spark, root))
+    trips = trips_of(vehicle_obs(spark, root, "link", "origin", "destination"))
     return trips.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg(F.col("duration_seconds").cast("double")).alias("avg_duration"),
@@ -66,7 +67,7 @@ def od_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_speed_summary(spark: SparkSession, root: str) -> DataFrame:
-    obs = vehicle_obs(spark, root)
+    obs = vehicle_obs(spark, root, "link", "speed")
     return obs.groupBy(*VEHICLE).agg(
         F.count(F.lit(1)).alias("observations"),
         F.count("speed").alias("speed_n"),
@@ -94,11 +95,11 @@ def accelerations_of(obs: DataFrame) -> DataFrame:
 
 
 def vehicle_accelerations(spark: SparkSession, root: str) -> DataFrame:
-    return accelerations_of(vehicle_obs(spark, root)).drop("link")
+    return accelerations_of(vehicle_obs(spark, root, "link", "speed")).drop("link")
 
 
 def harsh_braking_events(spark: SparkSession, root: str, threshold: float = -3.0) -> DataFrame:
-    acc = accelerations_of(vehicle_obs(spark, root))
+    acc = accelerations_of(vehicle_obs(spark, root, "link", "speed"))
     return acc.where(F.col("accel") <= threshold).select("seq", *VEHICLE, "time", "link", "accel")
 
 
@@ -117,11 +118,11 @@ def traversals_of(obs: DataFrame) -> DataFrame:
 
 
 def link_traversals(spark: SparkSession, root: str) -> DataFrame:
-    return traversals_of(vehicle_obs(spark, root))
+    return traversals_of(vehicle_obs(spark, root, "link"))
 
 
 def link_mean_travel_time(spark: SparkSession, root: str) -> DataFrame:
-    visits = traversals_of(vehicle_obs(spark, root)).where(F.col("observations") >= 2)
+    visits = traversals_of(vehicle_obs(spark, root, "link")).where(F.col("observations") >= 2)
     return visits.groupBy("link").agg(
         F.count(F.lit(1)).alias("visits"),
         F.avg(F.col("seconds").cast("double")).alias("avg_seconds"),
@@ -137,7 +138,7 @@ def vehicle_state_at_ticks(spark: SparkSession, root: str, step: int = STATE_STE
     the next observation's time, so the timeline comes from one window and one
     explode, without joining instants to observations.
     """
-    obs = vehicle_obs(spark, root).select(*VEHICLE, "time", "seq", "link", "position", "speed")
+    obs = vehicle_obs(spark, root, "link", "position", "speed").select(*VEHICLE, "time", "seq", "link", "position", "speed")
     w = vehicle_window(VEHICLE, ORDER)
     whole = Window.partitionBy(*VEHICLE)
     spans = obs.withColumns({"_next": F.lead("time").over(w), "_t0": F.min("time").over(whole)})
@@ -171,7 +172,7 @@ def longest_routes_by_length(spark: SparkSession, root: str, lo=DEFAULT_LO_T, hi
     needed position or length is missing; only non-null distances compete.
     """
     raw = in_time_range(tables.raw_positions(spark, root), lo, hi)
-    obs = with_run_day(observations(raw))
+    obs = with_run_day(observations(raw, ["name", "time", "link", "position"]))
     lengths = tables.road_links(spark, root).select(F.col("link_id").alias("link"), "length")
     ends = obs.groupBy(*VEHICLE).agg(
         F.min_by(F.struct("link", "position"), _order()).alias("_f"),

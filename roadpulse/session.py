@@ -46,14 +46,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory). Jobs
     that cut lineage or keep streaming state write below it; a machine-local
-    folder would not survive the loss of an executor.
+    folder would not survive the loss of an executor. When neither is set, the
+    catalog's warehouse folder (shared storage on a cluster) holds a
+    ``_roadpulse`` sub-folder instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running this job"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_roadpulse"
     return str(root).rstrip("/")
