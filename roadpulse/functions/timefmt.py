@@ -56,5 +56,9 @@ def shift_zone(ts, zone: str | None) -> Column:
 
 
 def minute_of(ts) -> Column:
-    """Timestamp truncated to the minute, keeping its type."""
-    return F.date_trunc("minute", _col(ts))
+    """A wall-clock ``timestamp_ntz`` truncated to the minute.
+
+    Built from the value's own fields, so no session zone is involved and the
+    result stays ``timestamp_ntz`` (``date_trunc`` returns a zoned timestamp)."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))

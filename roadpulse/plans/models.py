@@ -20,6 +20,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpulse.functions.timefmt import minute_of
 from roadpulse.operators.observations import observations, with_run_day
 from roadpulse.plans.simlog import QUEUE_SPEED
 from roadpulse.plans.vehicles import traversals_of
@@ -51,7 +52,7 @@ def _split_last_day(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def minute_speeds(spark: SparkSession, root: str) -> DataFrame:
     """Mean observed speed per (run day, link, minute) with network attributes."""
     obs = with_run_day(observations(tables.raw_positions(spark, root), ["link", "time", "speed"]))
-    per = obs.groupBy("run_day", "link", F.date_trunc("minute", "time").alias("minute")).agg(
+    per = obs.groupBy("run_day", "link", minute_of("time").alias("minute")).agg(
         F.avg(F.col("speed").cast("double")).alias("speed"),
         F.count(F.lit(1)).alias("samples"),
     ).where(F.col("speed").isNotNull())

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse import schemas
 from roadpulse.functions.messages import KIND_DATA, KIND_MARKER, decode_payload
+from roadpulse.functions.timefmt import minute_of
 from roadpulse.plans.ingest import ORDER_COLS, RAW_COLUMNS, link_stats_of, order_key
 from roadpulse.sources import storage
 from roadpulse.sources.tables import spread
@@ -196,7 +197,7 @@ def link_stats_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str)
 
 
 def link_minute_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> None:
-    part = kept.groupBy("link", F.date_trunc("minute", "time").alias("minute")).agg(
+    part = kept.groupBy("link", minute_of("time").alias("minute")).agg(
         F.count(F.lit(1)).alias("observations"),
         F.count("speed").alias("speed_n"),
         F.sum(F.col("speed").cast("double")).alias("speed_sum"),
