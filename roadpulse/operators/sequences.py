@@ -1,51 +1,136 @@
-"""Per-vehicle ordered operators: predecessors, runs of equal values, gaps.
+"""Per-key ordered operators that stay balanced when one key is very large.
 
-Each vehicle's rows are ordered by a unique key and processed with window
-functions partitioned by the vehicle. A vehicle's trajectory is bounded by its
-trip (one run lasts an hour, sampled every five seconds), so a window partition
-stays small however many vehicles the data holds; Spark streams each sorted
-partition and spills when needed.
+A window partitioned by vehicle would put all rows of one vehicle into one
+task. Here every ordered step runs on ``(key, bucket)`` partitions, where the
+bucket is a coarse, order-preserving cut of the order (for example the minute of
+the observation time):
+
+* **neighbours**: ``lag``/``lead`` inside a bucket; the first (last) row of a
+  bucket takes the last (first) row of the nearest earlier (later) non-empty
+  bucket, from a per-bucket summary that is far smaller than the data;
+* **running counts** (run and session numbering): a running sum inside the
+  bucket plus the total of all earlier buckets, again from the summary.
+
+A key with a third of all rows is then spread over as many tasks as it has
+buckets, and the only per-key windows run over bucket summaries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def minute_bucket(time_col: str) -> Column:
+    """Whole minutes since 1970 of a ``timestamp_ntz`` (no zone involved)."""
+    return F.timestamp_diff("MINUTE", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), F.col(time_col))
+
+
+def step_bucket(t_col: str, width: int = 60) -> Column:
+    """Fixed-width buckets of an integer time column."""
+    return F.floor(F.col(t_col) / width)
+
 
 def vehicle_window(keys: Sequence[str], order: Sequence[str]):
     return Window.partitionBy(*keys).orderBy(*order)
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add the previous row's ``cols`` within each key, in ``order``."""
-    w = vehicle_window(keys, order)
-    return df.withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in cols})
-
-
-def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, run_col: str = "run") -> DataFrame:
-    """Number maximal runs of consecutive rows with the same ``value``.
-
-    A new run starts at a key's first row and wherever ``value`` differs from
-    the previous row's; ``run_col`` is the running count of run starts.
-    """
-    w = vehicle_window(keys, order)
-    is_first = F.lag(F.lit(1)).over(w).isNull()
-    changed = ~F.lag(value).over(w).eqNullSafe(F.col(value))
-    flagged = df.withColumn("_start", (is_first | changed).cast("int"))
-    running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return flagged.withColumn(run_col, F.sum("_start").over(running)).drop("_start")
-
-
-def with_sessions(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], gap_seconds: int, session_col: str = "session") -> DataFrame:
-    """Number sessions: a new one starts at a key's first row and wherever the
-    time exceeds the previous row's time by more than ``gap_seconds``."""
-    w = vehicle_window(keys, order)
-    prev = F.lag(time_col).over(w)
-    is_first = F.lag(F.lit(1)).over(w).isNull()
-    new = is_first | (F.timestamp_diff("SECOND", prev, F.col(time_col)) > gap_seconds)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = df.withColumn("_new", new.cast("int"))
-    return flagged.withColumn(session_col, F.sum("_new").over(running)).drop("_new")
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str], take: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` (null equals null, a null key is a group of its own)
+    and ``extra`` columns, adding ``take`` from the right side."""
+    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+    cond += [F.col(f"l.{c}") == F.col(f"r.{c}") for c in extra]
+    return left.alias("l").join(right.alias("r"), cond, "left").select("l.*", *[F.col(f"r.{c}") for c in take])
+
+
+def with_neighbor(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    carry: Sequence[str],
+    direction: str = "previous",
+    prefix: str | None = None,
+) -> DataFrame:
+    """Add the previous (or next) row's ``carry`` columns within each key, in
+    ``order``, as ``<prefix><column>``; ``<prefix>exists`` tells whether there is
+    such a row. ``bucket`` must not decrease along ``order``."""
+    if direction not in ("previous", "next"):
+        raise ValueError("direction must be 'previous' or 'next'")
+    prefix = prefix or ("prev_" if direction == "previous" else "next_")
+    keys = list(keys)
+    carry = [*carry, "_exists"]
+    ordering = [F.col(c).asc() for c in order] if direction == "previous" else [F.col(c).desc() for c in order]
+    b = df.withColumns({"_bucket": bucket, "_exists": F.lit(True)})
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*ordering)
+    b = b.withColumn("_edge", F.row_number().over(inner) == 1)
+    b = b.withColumns({f"_nb_{c}": F.lag(c).over(inner) for c in carry})
+
+    row = F.struct(*[F.col(c) for c in carry])
+    key = F.struct(*[F.col(c) for c in order])
+    pick = F.max_by(row, key) if direction == "previous" else F.min_by(row, key)
+    summary = b.groupBy(*keys, "_bucket").agg(pick.alias("_end"))
+    across = Window.partitionBy(*keys).orderBy("_bucket" if direction == "previous" else F.col("_bucket").desc())
+    summary = summary.select(*keys, "_bucket", F.lag("_end").over(across).alias("_adjacent"))
+
+    joined = _join_on_keys(b, summary, keys, ["_bucket"], ["_adjacent"])
+    cols = {
+        f"{prefix}{c.lstrip('_')}": F.when(F.col("_edge"), F.col(f"_adjacent.{c}")).otherwise(F.col(f"_nb_{c}"))
+        for c in carry
+    }
+    out = joined.withColumns(cols)
+    out = out.withColumn(f"{prefix}exists", F.coalesce(F.col(f"{prefix}exists"), F.lit(False)))
+    return out.drop("_bucket", "_edge", "_adjacent", "_exists", *[f"_nb_{c}" for c in carry])
+
+
+def with_running_count(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, flag: str, out_col: str
+) -> DataFrame:
+    """``out_col`` = number of rows up to and including this one (in ``order``,
+    within each key) whose ``flag`` is true."""
+    keys = list(keys)
+    b = df.withColumns({"_bucket": bucket, "_f": F.coalesce(F.col(flag).cast("long"), F.lit(0))})
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_local", F.sum("_f").over(inner))
+    totals = b.groupBy(*keys, "_bucket").agg(F.sum("_f").alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    joined = _join_on_keys(b, totals, keys, ["_bucket"], ["_offset"])
+    return joined.withColumn(out_col, F.col("_offset") + F.col("_local")).drop("_bucket", "_f", "_local", "_offset")
+
+
+def with_runs(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str, run_col: str = "run"
+) -> DataFrame:
+    """Number maximal runs of consecutive rows with equal ``value`` (1, 2, ...):
+    a run starts at a key's first row and wherever ``value`` differs from the
+    previous row's."""
+    with_prev = with_neighbor(df, keys, order, bucket, [value], "previous", "_rp_")
+    starts = ~F.col("_rp_exists") | ~F.col(f"_rp_{value}").eqNullSafe(F.col(value))
+    flagged = with_prev.withColumn("_start", starts).drop("_rp_exists", f"_rp_{value}")
+    return with_running_count(flagged, keys, order, bucket, "_start", run_col).drop("_start")
+
+
+def next_run(runs: DataFrame, keys: Sequence[str], run_col: str, cols: Sequence[str], prefix: str = "next_") -> DataFrame:
+    """Join each run to the run numbered one higher of the same key (an equi-join
+    on ``run + 1``, balanced by key and run), adding its ``cols``."""
+    nxt = runs.select(*keys, (F.col(run_col) - 1).alias(run_col), *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    return _join_on_keys(runs, nxt, keys, [run_col], [f"{prefix}{c}" for c in cols])
+
+
+def with_sessions(
+    df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], gap_seconds: int, session_col: str = "session"
+) -> DataFrame:
+    """Number sessions (1, 2, ...): a new one starts at a key's first row and
+    wherever the time exceeds the previous row's time by more than
+    ``gap_seconds``."""
+    bucket = minute_bucket(time_col)
+    with_prev = with_neighbor(df, keys, order, bucket, [time_col], "previous", "_sp_")
+    gap = F.timestamp_diff("SECOND", F.col(f"_sp_{time_col}"), F.col(time_col))
+    flagged = with_prev.withColumn("_new", ~F.col("_sp_exists") | (gap > gap_seconds))
+    flagged = flagged.drop("_sp_exists", f"_sp_{time_col}")
+    return with_running_count(flagged, keys, order, bucket, "_new", session_col).drop("_new")

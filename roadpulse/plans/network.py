@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import all_pairs, shortest_paths
 from roadpulse.operators.observations import observations, with_run_day
-from roadpulse.operators.sequences import with_runs
+from roadpulse.operators.sequences import minute_bucket, next_run, with_runs
 from roadpulse.sources import tables
 
 
@@ -74,12 +74,9 @@ def route_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     between them unobserved."""
     obs = with_run_day(observations(tables.raw_positions(spark, root), ["name", "time", "link"]))
     links = tables.road_links(spark, root)
-    runs = with_runs(obs, ["run_day", "name"], ["time", "seq"], "link", "_run")
+    runs = with_runs(obs, ["run_day", "name"], ["time", "seq"], minute_bucket("time"), "link", "_run")
     seq = runs.groupBy("run_day", "name", "_run").agg(F.first("link").alias("link"))
-    from roadpulse.operators.sequences import vehicle_window
-
-    w = vehicle_window(["run_day", "name"], ["_run"])
-    pairs = seq.withColumn("next_link", F.lead("link").over(w)).where(F.col("next_link").isNotNull())
+    pairs = next_run(seq, ["run_day", "name"], "_run", ["link"]).where(F.col("next_link").isNotNull())
     ends = links.select(F.col("link_id").alias("link"), F.col("to_node").alias("a_to"))
     starts = links.select(F.col("link_id").alias("next_link"), F.col("from_node").alias("b_from"))
     gaps = pairs.join(ends, "link").join(starts, "next_link").where(F.col("a_to") != F.col("b_from"))

@@ -9,12 +9,12 @@ a tenth of all rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.observations import DEFAULT_STEP, OFF_ROAD_STATES, step_rows
 from roadpulse.operators.ranking import top_k_with_ties
-from roadpulse.operators.sequences import vehicle_window, with_runs
+from roadpulse.operators.sequences import next_run, step_bucket, with_neighbor, with_running_count, with_runs
 from roadpulse.sources import tables
 
 # Speed below which a vehicle on a link counts as queued, in m/s.
@@ -123,17 +123,16 @@ def approx_top_links(spark: SparkSession, root: str, min_share: float = 0.02) ->
 
 
 def _collapsed_sequences(steps: DataFrame) -> DataFrame:
-    runs = with_runs(steps, ["name"], ["t"], "link", "_run")
+    runs = with_runs(steps, ["name"], ["t"], step_bucket("t"), "link", "_run")
     return runs.groupBy("name", "_run").agg(F.first("link").alias("link"), F.min("t").alias("_t"))
 
 
 def turning_movements(spark: SparkSession, root: str) -> DataFrame:
     """Link-to-link movements: consecutive links of each vehicle after
-    collapsing repeats."""
+    collapsing repeats (run n followed by run n + 1)."""
     seq = _collapsed_sequences(_steps(spark, root))
-    w = vehicle_window(["name"], ["_run"])
-    moves = seq.withColumn("to_link", F.lead("link").over(w)).where(F.col("to_link").isNotNull())
-    return moves.groupBy(F.col("link").alias("from_link"), "to_link").agg(
+    moves = next_run(seq, ["name"], "_run", ["link"]).where(F.col("next_link").isNotNull())
+    return moves.groupBy(F.col("link").alias("from_link"), F.col("next_link").alias("to_link")).agg(
         F.count(F.lit(1)).alias("movements"),
         F.count_distinct("name").alias("vehicles"),
     )
@@ -151,14 +150,14 @@ def stopped_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Periods of standing still: maximal runs of consecutive steps (each 5 s
     after the previous step row) with speed exactly 0."""
     steps = _steps(spark, root).select("name", "t", "link", "v")
-    w = vehicle_window(["name"], ["t"])
+    bucket = step_bucket("t")
+    prev = with_neighbor(steps, ["name"], ["t"], bucket, ["t", "v"], "previous", "_p_")
     stopped = F.col("v") == 0
-    prev_t, prev_stopped = F.lag("t").over(w), F.lag(F.col("v") == 0).over(w)
-    continues = stopped & F.coalesce(prev_stopped, F.lit(False)) & (F.col("t") - prev_t == DEFAULT_STEP)
-    flagged = steps.withColumn("_starts", (stopped & ~F.coalesce(continues, F.lit(False))).cast("int"))
-    flagged = flagged.withColumn("_stop", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    continues = F.coalesce(F.col("_p_v") == 0, F.lit(False)) & (F.col("t") - F.col("_p_t") == DEFAULT_STEP)
+    flagged = prev.withColumn("_starts", F.coalesce(stopped & ~F.coalesce(continues, F.lit(False)), F.lit(False)))
+    numbered = with_running_count(flagged, ["name"], ["t"], bucket, "_starts", "_stop")
     return (
-        flagged.where(F.coalesce(stopped, F.lit(False)))
+        numbered.where(F.coalesce(stopped, F.lit(False)))
         .groupBy("name", "_stop")
         .agg(
             F.min("t").alias("start_t"),

@@ -3,18 +3,18 @@
 Vehicle ids restart every run, so a vehicle is ``(run_day, name)``; its
 observations are ordered by ``(time, seq)``. Summaries that need only first and
 last values use ``min_by``/``max_by`` (constant state, partial aggregation);
-reports about consecutive observations use windows partitioned by vehicle,
-whose size is bounded by one trip.
+reports about consecutive observations use the bucketed sequence operators,
+which split a vehicle's rows by minute so no vehicle is confined to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.observations import observations, with_run_day
 from roadpulse.operators.ranking import top_with_ties
-from roadpulse.operators.sequences import vehicle_window, with_runs
+from roadpulse.operators.sequences import minute_bucket, with_neighbor, with_runs
 from roadpulse.plans.questions import DEFAULT_HI_T, DEFAULT_LO_T, in_time_range
 from roadpulse.sources import tables
 
@@ -81,15 +81,13 @@ def vehicle_speed_summary(spark: SparkSession, root: str) -> DataFrame:
 def accelerations_of(obs: DataFrame) -> DataFrame:
     """Each observation with a predecessor: seconds since it and the speed
     change per second (null when a speed is missing or no time passed)."""
-    w = vehicle_window(VEHICLE, ORDER)
-    prev_time, prev_speed = F.lag("time").over(w), F.lag("speed").over(w)
-    with_prev = obs.withColumns({"_pt": prev_time, "_ps": prev_speed})
-    dt = F.timestamp_diff("SECOND", F.col("_pt"), F.col("time"))
+    prev = with_neighbor(obs, VEHICLE, ORDER, minute_bucket("time"), ["time", "speed"], "previous", "_p_")
+    dt = F.timestamp_diff("SECOND", F.col("_p_time"), F.col("time"))
     accel = F.when(
-        F.col("speed").isNotNull() & F.col("_ps").isNotNull() & (dt != 0),
-        (F.col("speed").cast("double") - F.col("_ps").cast("double")) / dt,
+        F.col("speed").isNotNull() & F.col("_p_speed").isNotNull() & (dt != 0),
+        (F.col("speed").cast("double") - F.col("_p_speed").cast("double")) / dt,
     )
-    return with_prev.where(F.col("_pt").isNotNull()).select(
+    return prev.where(F.col("_p_exists")).select(
         "seq", *VEHICLE, "time", "link", dt.cast("bigint").alias("dt"), accel.alias("accel")
     )
 
@@ -105,7 +103,7 @@ def harsh_braking_events(spark: SparkSession, root: str, threshold: float = -3.0
 
 def traversals_of(obs: DataFrame) -> DataFrame:
     """Visits: maximal runs of a vehicle's consecutive observations on one link."""
-    runs = with_runs(obs, VEHICLE, ORDER, "link", "_visit")
+    runs = with_runs(obs, VEHICLE, ORDER, minute_bucket("time"), "link", "_visit")
     visits = runs.groupBy(*VEHICLE, "_visit").agg(
         F.min_by("seq", _order()).alias("first_seq"),
         F.first("link").alias("link"),
@@ -139,9 +137,9 @@ def vehicle_state_at_ticks(spark: SparkSession, root: str, step: int = STATE_STE
     explode, without joining instants to observations.
     """
     obs = vehicle_obs(spark, root, "link", "position", "speed").select(*VEHICLE, "time", "seq", "link", "position", "speed")
-    w = vehicle_window(VEHICLE, ORDER)
-    whole = Window.partitionBy(*VEHICLE)
-    spans = obs.withColumns({"_next": F.lead("time").over(w), "_t0": F.min("time").over(whole)})
+    starts = obs.groupBy(*VEHICLE).agg(F.min("time").alias("_t0"))
+    spans = with_neighbor(obs, VEHICLE, ORDER, minute_bucket("time"), ["time"], "next", "_n_")
+    spans = spans.withColumnRenamed("_n_time", "_next").drop("_n_exists").join(starts, list(VEHICLE))
     # Instant k is t0 + k * step; this observation owns time <= instant < next.
     since = F.timestamp_diff("SECOND", F.col("_t0"), F.col("time"))
     first_k = F.ceil(since / step)
