@@ -108,11 +108,59 @@ def with_runs(
 ) -> DataFrame:
     """Number maximal runs of consecutive rows with equal ``value`` (1, 2, ...):
     a run starts at a key's first row and wherever ``value`` differs from the
-    previous row's."""
-    with_prev = with_neighbor(df, keys, order, bucket, [value], "previous", "_rp_")
-    starts = ~F.col("_rp_exists") | ~F.col(f"_rp_{value}").eqNullSafe(F.col(value))
-    flagged = with_prev.withColumn("_start", starts).drop("_rp_exists", f"_rp_{value}")
-    return with_running_count(flagged, keys, order, bucket, "_start", run_col).drop("_start")
+    previous row's.
+
+    One pass: inside each (key, bucket) the changes after the bucket's first row
+    are counted with a window; whether the first row starts a run depends only on
+    the previous bucket's last value, so one summary per bucket (first value,
+    last value, inner changes) and one small window over buckets give every
+    bucket's offset.
+    """
+    keys = list(keys)
+    v = F.col(value)
+    b = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    prev = F.lag(value).over(inner)
+    first_in_bucket = F.row_number().over(inner) == 1
+    b = b.withColumns({"_edge": first_in_bucket, "_chg": (~first_in_bucket & ~prev.eqNullSafe(v)).cast("long")})
+    running = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_local", F.sum("_chg").over(running))
+
+    okey = F.struct(*[F.col(c) for c in order])
+    summary = b.groupBy(*keys, "_bucket").agg(
+        F.min_by(F.struct(v.alias("x")), okey).alias("_first"),
+        F.max_by(F.struct(v.alias("x")), okey).alias("_last"),
+        F.sum("_chg").alias("_inner"),
+    )
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_last = F.lag("_last").over(across)
+    head = (prev_last.isNull() | ~prev_last.getField("x").eqNullSafe(F.col("_first.x"))).cast("long")
+    summary = summary.withColumn("_head", head).withColumn("_total", F.col("_head") + F.col("_inner"))
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        *keys, "_bucket", "_head", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
+    )
+    joined = _join_on_keys(b, summary, keys, ["_bucket"], ["_head", "_offset"])
+    run = F.col("_offset") + F.col("_head") + F.col("_local")
+    return joined.withColumn(run_col, run).drop("_bucket", "_edge", "_chg", "_local", "_head", "_offset")
+
+
+def change_points(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str, prefix: str = "prev_"
+) -> DataFrame:
+    """Rows whose ``value`` differs from the previous row's in the same key, with
+    that previous value as ``<prefix><value>``: the moves from one run to the next."""
+    with_prev = with_neighbor(df, keys, order, bucket, [value], "previous", prefix)
+    moved = F.col(f"{prefix}exists") & ~F.col(f"{prefix}{value}").eqNullSafe(F.col(value))
+    return with_prev.where(moved).drop(f"{prefix}exists")
+
+
+def run_heads(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str) -> DataFrame:
+    """The first row of every run of equal ``value`` (a key's first row and every
+    change point)."""
+    with_prev = with_neighbor(df, keys, order, bucket, [value], "previous", "_h_")
+    head = ~F.col("_h_exists") | ~F.col(f"_h_{value}").eqNullSafe(F.col(value))
+    return with_prev.where(head).drop("_h_exists", f"_h_{value}")
 
 
 def next_run(runs: DataFrame, keys: Sequence[str], run_col: str, cols: Sequence[str], prefix: str = "next_") -> DataFrame:

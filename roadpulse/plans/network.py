@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import all_pairs, shortest_paths
 from roadpulse.operators.observations import observations, with_run_day
-from roadpulse.operators.sequences import minute_bucket, next_run, with_runs
+from roadpulse.operators.sequences import change_points, minute_bucket
 from roadpulse.sources import tables
 
 
@@ -68,15 +68,12 @@ def observed_shortest_times(spark: SparkSession, root: str) -> DataFrame:
     return best.select("run_day", F.col("origin").alias("from_node"), F.col("node").alias("to_node"), F.col("dist").alias("seconds"))
 
 
-def route_gap_fill(spark: SparkSession, root: str) -> DataFrame:
-    """Per vehicle: consecutive observed links that are not adjacent, and the
-    total length of the shortest network path that must have been driven
-    between them unobserved."""
-    obs = with_run_day(observations(tables.raw_positions(spark, root), ["name", "time", "link"]))
-    links = tables.road_links(spark, root)
-    runs = with_runs(obs, ["run_day", "name"], ["time", "seq"], minute_bucket("time"), "link", "_run")
-    seq = runs.groupBy("run_day", "name", "_run").agg(F.first("link").alias("link"))
-    pairs = next_run(seq, ["run_day", "name"], "_run", ["link"]).where(F.col("next_link").isNotNull())
+def gap_fill_of(obs: DataFrame, links: DataFrame) -> DataFrame:
+    """Per vehicle ``(run_day, name)``: consecutive distinct observed links that
+    are not adjacent in the network (unknown links ignored), their number and
+    the summed length of the shortest directed path between them."""
+    moves = change_points(obs, ["run_day", "name"], ["time", "seq"], minute_bucket("time"), "link", "from_")
+    pairs = moves.select("run_day", "name", F.col("from_link").alias("link"), F.col("link").alias("next_link"))
     ends = links.select(F.col("link_id").alias("link"), F.col("to_node").alias("a_to"))
     starts = links.select(F.col("link_id").alias("next_link"), F.col("from_node").alias("b_from"))
     gaps = pairs.join(ends, "link").join(starts, "next_link").where(F.col("a_to") != F.col("b_from"))
@@ -87,3 +84,10 @@ def route_gap_fill(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("gaps"),
         F.when(F.count_if(F.col("dist").isNull()) == 0, F.sum("dist")).alias("filled_length"),
     )
+
+
+def route_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Length of the links each vehicle must have crossed unobserved between
+    consecutive observed links, by shortest network path."""
+    obs = with_run_day(observations(tables.raw_positions(spark, root), ["name", "time", "link"]))
+    return gap_fill_of(obs, tables.road_links(spark, root))

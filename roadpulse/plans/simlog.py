@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.observations import DEFAULT_STEP, OFF_ROAD_STATES, step_rows
 from roadpulse.operators.ranking import top_k_with_ties
-from roadpulse.operators.sequences import next_run, step_bucket, with_neighbor, with_running_count, with_runs
+from roadpulse.operators.sequences import change_points, run_heads, step_bucket, with_neighbor, with_running_count
 from roadpulse.sources import tables
 
 # Speed below which a vehicle on a link counts as queued, in m/s.
@@ -122,17 +122,11 @@ def approx_top_links(spark: SparkSession, root: str, min_share: float = 0.02) ->
     return per.select("link", share.alias("share_estimate")).where(F.col("share_estimate") >= min_share)
 
 
-def _collapsed_sequences(steps: DataFrame) -> DataFrame:
-    runs = with_runs(steps, ["name"], ["t"], step_bucket("t"), "link", "_run")
-    return runs.groupBy("name", "_run").agg(F.first("link").alias("link"), F.min("t").alias("_t"))
-
-
 def turning_movements(spark: SparkSession, root: str) -> DataFrame:
-    """Link-to-link movements: consecutive links of each vehicle after
-    collapsing repeats (run n followed by run n + 1)."""
-    seq = _collapsed_sequences(_steps(spark, root))
-    moves = next_run(seq, ["name"], "_run", ["link"]).where(F.col("next_link").isNotNull())
-    return moves.groupBy(F.col("link").alias("from_link"), F.col("next_link").alias("to_link")).agg(
+    """Link-to-link movements: every step row whose link differs from the
+    vehicle's previous step row is one movement from that link to this one."""
+    moves = change_points(_steps(spark, root), ["name"], ["t"], step_bucket("t"), "link", "from_")
+    return moves.groupBy(F.col("from_link"), F.col("link").alias("to_link")).agg(
         F.count(F.lit(1)).alias("movements"),
         F.count_distinct("name").alias("vehicles"),
     )
@@ -140,9 +134,9 @@ def turning_movements(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_link_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle's links in time order, consecutive repeats collapsed."""
-    seq = _collapsed_sequences(_steps(spark, root))
-    links = F.transform(F.array_sort(F.collect_list(F.struct("_run", "link"))), lambda s: s["link"])
-    out = seq.groupBy("name").agg(links.alias("links"))
+    heads = run_heads(_steps(spark, root).select("name", "t", "link"), ["name"], ["t"], step_bucket("t"), "link")
+    links = F.transform(F.array_sort(F.collect_list(F.struct("t", "link"))), lambda s: s["link"])
+    out = heads.groupBy("name").agg(links.alias("links"))
     return out.withColumn("changes", (F.size("links") - 1).cast("int"))
 
 

@@ -4,6 +4,7 @@ import heapq
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.plans import network
 
@@ -67,3 +68,34 @@ def test_shortest_paths_small_graph(spark):
         ("a", "b"): 1.0, ("a", "c"): 2.0, ("b", "c"): 1.0, ("b", "a"): 2.0, ("c", "a"): 1.0, ("c", "b"): 2.0,
         ("d", "a"): 2.0, ("d", "b"): 3.0, ("d", "c"): 4.0,
     }
+
+
+def test_gap_fill_on_made_up_trips(spark):
+    """A small made-up network (a chain a->b->c->d plus a dead end e) and two
+    vehicles whose observations skip links."""
+    import datetime as dt
+
+    from roadpulse.plans.network import gap_fill_of
+
+    links = spark.createDataFrame(
+        [
+            ("AB", "a", "b", 100.0), ("BC", "b", "c", 200.0), ("CD", "c", "d", 300.0),
+            ("DA", "d", "a", 50.0), ("CE", "c", "e", 10.0),
+        ],
+        "link_id string, from_node string, to_node string, length double",
+    ).withColumns({"free_flow_speed": F.lit(10.0), "jam_density": F.lit(0.2), "lanes": F.lit(1), "signal_group": F.lit(0)})
+    t0 = dt.datetime(2025, 3, 3, 10, 30)
+    obs = [
+        # v1: AB, then CD (skips BC: 200), back on CD, then AB (skips DA: 50) -> 2 gaps, 250
+        ("v1", 0, "AB"), ("v1", 5, "CD"), ("v1", 10, "CD"), ("v1", 400, "AB"),
+        # v2: AB then BC (adjacent), then an unknown link, then AB -> no gaps counted
+        ("v2", 0, "AB"), ("v2", 5, "BC"), ("v2", 10, "XX"), ("v2", 15, "AB"),
+        # v3: CE then AB: no path out of e -> 1 gap, null length
+        ("v3", 0, "CE"), ("v3", 90, "AB"),
+    ]
+    rows = [(i, n, t0 + dt.timedelta(seconds=s), link) for i, (n, s, link) in enumerate(obs)]
+    df = spark.createDataFrame(rows, "seq long, name string, time timestamp_ntz, link string").withColumn(
+        "run_day", F.to_date("time")
+    )
+    got = {r.name: (r.gaps, r.filled_length) for r in gap_fill_of(df, links).collect()}
+    assert got == {"v1": (2, 250.0), "v3": (1, None)}
