@@ -51,8 +51,12 @@ def in_elapsed_range(stats: DataFrame, lo: int | None, hi: int | None) -> DataFr
 
 def in_time_range(raw: DataFrame, lo, hi) -> DataFrame:
     """Rows with lo <= time <= hi, compared on the bare column so the bounds
-    reach the Parquet scan."""
-    return raw.where(F.col("time").between(_ts(lo), _ts(hi)))
+    reach the Parquet scan. A table partitioned by ``run_day`` also gets the
+    matching day range, which prunes whole partitions."""
+    rows = raw.where(F.col("time").between(_ts(lo), _ts(hi)))
+    if "run_day" in raw.columns:
+        rows = rows.where(F.col("run_day").between(F.to_date(_ts(lo)), F.to_date(_ts(hi))))
+    return rows
 
 
 # ---------------------------------------------------------------------------

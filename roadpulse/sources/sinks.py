@@ -10,6 +10,7 @@ earlier attempt, which makes a retried batch harmless.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse.functions.timefmt import shift_zone
 
@@ -17,10 +18,19 @@ RAW_COLUMNS = ("name", "origin", "destination", "time", "link", "position", "spa
 STATS_COLUMNS = ("link", "time", "vcount", "vspeed", "speed_sum", "speed_n")
 
 
-def write_table(df: DataFrame, path: str | None, fmt: str = "parquet", batch_id: int | None = None, **options) -> None:
+def write_table(
+    df: DataFrame,
+    path: str | None,
+    fmt: str = "parquet",
+    batch_id: int | None = None,
+    partition_by: tuple[str, ...] = (),
+    **options,
+) -> None:
     """Append ``df`` to a stored table, or replace one batch's rows when
     ``batch_id`` is given (file formats only)."""
     writer = df.write.format(fmt).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if batch_id is not None:
         writer.mode("overwrite").save(f"{path.rstrip('/')}/batch_id={batch_id}")
     elif path is None:
@@ -29,11 +39,26 @@ def write_table(df: DataFrame, path: str | None, fmt: str = "parquet", batch_id:
         writer.mode("append").save(path)
 
 
-def write_raw(rows: DataFrame, path: str | None, fmt: str = "parquet", zone: str | None = None, batch_id: int | None = None, **options) -> None:
+def write_raw(
+    rows: DataFrame,
+    path: str | None,
+    fmt: str = "parquet",
+    zone: str | None = None,
+    batch_id: int | None = None,
+    by_day: bool = True,
+    **options,
+) -> None:
     """Store decoded telemetry rows; ``zone`` re-expresses times in a fixed zone
-    (no shift by default). Source ``partition``/``offset`` are kept when present."""
+    (no shift by default). Source ``partition``/``offset`` are kept when present.
+
+    With ``by_day`` (file formats) rows are partitioned by ``run_day``, the date
+    of ``time``, so time-range readers prune whole days at the file listing."""
     keep = [c for c in ("partition", "offset") if c in rows.columns] + list(RAW_COLUMNS)
-    write_table(rows.withColumn("time", shift_zone("time", zone)).select(*keep), path, fmt, batch_id, **options)
+    out = rows.withColumn("time", shift_zone("time", zone)).select(*keep)
+    parts: tuple[str, ...] = ()
+    if by_day and path is not None:
+        out, parts = out.withColumn("run_day", F.to_date("time")), ("run_day",)
+    write_table(out, path, fmt, batch_id, parts, **options)
 
 
 def write_link_stats(stats: DataFrame, path: str | None, fmt: str = "parquet", batch_id: int | None = None, **options) -> None:

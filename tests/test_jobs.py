@@ -16,7 +16,7 @@ def test_run_ingest_writes_epoch_first_and_is_idempotent(spark, data_root, scrat
     assert first == again
     assert first["first_marker"] == 1
     assert sum(first.values()) == records.count()
-    stored = spark.read.parquet(f"{scratch}/raw").drop("batch_id")
+    stored = spark.read.parquet(f"{scratch}/raw").drop("batch_id", "run_day")
     assert_same_rows(stored.toPandas(), ingest.ingest_feed(spark, root).toPandas())
     rejects = spark.read.parquet(f"{scratch}/quarantine")
     assert rejects.count() == ingest.feed_rejects(spark, root).count()
@@ -80,3 +80,19 @@ def test_replay_streams_marker_first(spark, data_root, scratch):
     assert len(first) == 1 and '"null"' in first[0].value
     times = [spark.read.parquet(f"{scratch}/landing/{g}").agg(F.max("time")).first()[0] for g in groups[1:]]
     assert times == sorted(times)
+
+
+def test_day_partitions_prune_time_ranges(spark, data_root, scratch):
+    """Raw rows written by the library are partitioned by day, and a time range
+    only lists the days it covers."""
+    from roadpulse.sources import sinks
+
+    root = f"{data_root}/sf0.001"
+    rows = tables.raw_positions(spark, root).where(F.col("time").isNotNull())
+    sinks.write_raw(rows, f"{scratch}/raw_days")
+    stored = spark.read.parquet(f"{scratch}/raw_days")
+    day = questions.in_time_range(stored, "2025-03-04 00:00:00", "2025-03-04 23:59:59")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "run_day" in plan
+    expected = rows.where(F.to_date("time") == F.lit("2025-03-04").cast("date")).count()
+    assert day.count() == expected
