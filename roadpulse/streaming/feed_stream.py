@@ -210,13 +210,28 @@ def first_delivery_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir:
     write_batch(part.select("value", "first"), out_dir, "first_delivery", batch_id)
 
 
+def _latest_per_name(df: DataFrame) -> DataFrame:
+    return df.groupBy("name").agg(F.max_by("state", "recency").alias("state"), F.max("recency").alias("recency"))
+
+
 def latest_state_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> None:
+    """Upsert the batch into the vehicle-state table, keyed by name.
+
+    The table is versioned by batch id: the new version is the previous one plus
+    this batch, reduced to each name's most recent message (by data time, then
+    arrival order), so a late message never replaces a newer state. A replayed
+    batch finds its version already committed and changes nothing."""
+    table = f"{out_dir.rstrip('/')}/latest_state"
+    version = f"{batch_id:012d}"
+    spark = kept.sparkSession
+    if storage.exists(spark, f"{table}/{storage.VERSIONS}/{version}/_SUCCESS"):
+        return
     recency = F.struct("time", *ORDER_COLS)
     state = F.struct("time", "link", "position", "speed", "partition", "offset")
-    part = kept.where(F.col("name").isNotNull()).groupBy("name").agg(
-        F.max_by(state, recency).alias("state"), F.max(recency).alias("recency")
-    )
-    write_batch(part, out_dir, "latest_state", batch_id)
+    batch = kept.where(F.col("name").isNotNull()).select("name", state.alias("state"), recency.alias("recency"))
+    previous = storage.read_latest(spark, table)
+    merged = batch if previous is None else previous.unionByName(batch)
+    storage.publish(_latest_per_name(merged), table, version=version)
 
 
 def link_vehicles_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> None:

@@ -22,13 +22,13 @@ def land_in_parts(spark, root, landing, parts):
         ordered.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{landing}/part={b:03d}")
 
 
-@pytest.fixture(scope="module")
-def streamed(spark, data_root):
-    """Stream the sf0.001 topic in 6 files, one per trigger, stopping after the
-    first three files and restarting from the checkpoint for the rest."""
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def streamed(request, spark, data_root):
+    """Stream a topic in 6 files, one per trigger, stopping after the first
+    three files and restarting from the checkpoint for the rest."""
     import tempfile
 
-    root = f"{data_root}/sf0.001"
+    root = f"{data_root}/{request.param}"
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     staged, landing, out = f"{base}/staged", f"{base}/landing", f"{base}/out"
     land_in_parts(spark, root, staged, 6)
