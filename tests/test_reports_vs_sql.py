@@ -1,5 +1,6 @@
 """Each report against the SQL statement of its rows, run by DuckDB over the same tables."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "roadpulse" / "plans"
 SQL = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", os.environ.get("REPORT_SQL_FOLDERS", "sf0.001,odd").split(","))
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
