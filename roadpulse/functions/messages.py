@@ -46,21 +46,31 @@ def parse_object(text) -> Column:
     return F.when(t.rlike(_OBJECT_SHAPE), F.try_parse_json(t))
 
 
-def _json_type(obj: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(obj, f"$.{key}", "variant"))
+def _typed_string(field: Column) -> Column:
+    """A variant field as a string when it holds a JSON string, else null."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
+
+
+def _typed_number(field: Column) -> Column:
+    """A variant field as a 32-bit float when it holds a JSON number, else null
+    (read as a double first, then rounded once to float)."""
+    is_number = F.schema_of_variant(field).rlike(_NUMBER_TYPES)
+    return F.when(is_number, F.variant_get(field, "$", "double").cast("float"))
 
 
 def string_field(obj, key: str) -> Column:
     """A key's value when it is a JSON string, else null."""
-    o = _col(obj)
-    return F.when(_json_type(o, key) == "STRING", F.try_variant_get(o, f"$.{key}", "string"))
+    return _typed_string(F.try_variant_get(_col(obj), f"$.{key}", "variant"))
 
 
 def number_field(obj, key: str) -> Column:
     """A key's value as a 32-bit float when it is a JSON number, else null."""
-    o = _col(obj)
-    as_double = F.try_variant_get(o, f"$.{key}", "double")
-    return F.when(_json_type(o, key).rlike(_NUMBER_TYPES), as_double.cast("float"))
+    return _typed_number(F.try_variant_get(_col(obj), f"$.{key}", "variant"))
+
+
+# The message object as a struct of untyped (variant) fields: one cast per
+# record splits the object; each small field is then type-checked on its own.
+_FIELDS_OF_VARIANTS = "struct<" + ",".join(f"{k}:variant" for k in MESSAGE_FIELDS) + ">"
 
 
 def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -71,16 +81,18 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``speed``, ``valid`` and ``kind`` (marker, data or invalid).
     """
     with_obj = df.withColumn("text", payload_text(value_col)).withColumn("_obj", parse_object("text"))
-    fields = {k: string_field("_obj", k) for k in MESSAGE_STRING_FIELDS}
-    fields.update({k: number_field("_obj", k) for k in MESSAGE_NUMBER_FIELDS})
-    fields["time_text"] = fields.pop("time")
-    fields = {"is_json": F.col("_obj").isNotNull(), **fields}
     # The fields are produced by a generator over a one-element array. Filters
     # on decoded columns (kind, time, ...) then stop above the generator instead
     # of being pushed below it with the parse inlined into every predicate, so
     # each payload is parsed exactly once.
-    one_row = F.array(F.struct(*[c.alias(k) for k, c in fields.items()]))
-    decoded = with_obj.select(*df.columns, "text", F.inline(one_row))
+    parts = F.try_variant_get(F.col("_obj"), "$", _FIELDS_OF_VARIANTS)
+    split = with_obj.select(*df.columns, "text", F.inline(F.array(F.struct(
+        F.col("_obj").isNotNull().alias("is_json"), parts.alias("_f")
+    ))))
+    fields = {k: _typed_string(F.col(f"_f.{k}")) for k in MESSAGE_STRING_FIELDS}
+    fields.update({k: _typed_number(F.col(f"_f.{k}")) for k in MESSAGE_NUMBER_FIELDS})
+    fields["time_text"] = fields.pop("time")
+    decoded = split.select(*df.columns, "text", "is_json", *[c.alias(k) for k, c in fields.items()])
     decoded = decoded.withColumn("time", parse_wire_time("time_text"))
     valid = F.col("is_json") & F.col("time").isNotNull()
     kind = (
