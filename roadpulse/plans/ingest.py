@@ -321,7 +321,7 @@ def run_ingest(
         if epoch:
             sinks.write_link_stats(link_stats_of(kept, marker.getField("time")), f"{base}/link_stats", batch_id=batch_id)
         rejected = classified.where(F.col("reason").isNotNull()).select(*ORDER_COLS, "reason", "value")
-        rejected.write.mode("overwrite").partitionBy("reason").parquet(f"{base}/quarantine/batch_id={batch_id}")
+        sinks.write_table(rejected, f"{base}/quarantine", batch_id=batch_id, partition_by=("reason",))
         counts = classified.groupBy(F.coalesce("reason", F.lit("stored")).alias("outcome")).count().collect()
     finally:
         classified.unpersist()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timefmt import shift_zone
+from roadpulse.sources import storage
 
 RAW_COLUMNS = ("name", "origin", "destination", "time", "link", "position", "spacing", "speed")
 STATS_COLUMNS = ("link", "time", "vcount", "vspeed", "speed_sum", "speed_n")
@@ -26,13 +27,17 @@ def write_table(
     partition_by: tuple[str, ...] = (),
     **options,
 ) -> None:
-    """Append ``df`` to a stored table, or replace one batch's rows when
-    ``batch_id`` is given (file formats only)."""
+    """Append ``df`` to a stored table, or write one batch's rows when
+    ``batch_id`` is given (file formats only): a committed batch folder is kept
+    as it is, a partial one from a failed attempt is replaced."""
     writer = df.write.format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if batch_id is not None:
-        writer.mode("overwrite").save(f"{path.rstrip('/')}/batch_id={batch_id}")
+        folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+        if storage.exists(df.sparkSession, f"{folder}/_SUCCESS"):
+            return
+        writer.mode("overwrite").save(folder)
     elif path is None:
         writer.mode("append").save()
     else:

@@ -72,8 +72,15 @@ def _batch_folder(out_dir: str, name: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
-    """Idempotent per-batch write: the folder of this batch id is replaced."""
-    df.write.mode("overwrite").parquet(_batch_folder(out_dir, name, batch_id))
+    """Idempotent per-batch write into the folder of this batch id.
+
+    A batch whose folder is already committed (``_SUCCESS`` present) is left as
+    it is; otherwise the folder is written, replacing what a failed attempt of
+    the same batch may have left."""
+    folder = _batch_folder(out_dir, name, batch_id)
+    if storage.exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(folder)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
