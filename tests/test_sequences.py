@@ -63,3 +63,22 @@ def test_next_run_pairs(spark, rows):
     assert len(pairs) == len(link_of)
     for r in pairs:
         assert r.next_link == link_of.get((r.k, r.run + 1))
+
+
+def test_bucketed_predecessor_crosses_bucket_edges(spark):
+    """Offsets with gaps (some buckets empty) and a tiny bucket size."""
+    from roadpulse.operators.ordering import with_predecessor
+
+    rnd = random.Random(5)
+    data, expected = [], {}
+    for part in (0, 1, 2):
+        offsets = sorted(rnd.sample(range(0, 400), 60))
+        prev = None
+        for o in offsets:
+            ts = rnd.randint(0, 1000)
+            data.append((part, o, ts))
+            expected[(part, o)] = prev
+            prev = ts
+    df = spark.createDataFrame(data, "p int, o long, ts long")
+    got = {(r.p, r.o): r.prev_ts for r in with_predecessor(df, ["p"], "o", ["ts"], bucket_size=7).collect()}
+    assert got == expected
