@@ -58,16 +58,6 @@ def _typed_number(field: Column) -> Column:
     return F.when(is_number, F.variant_get(field, "$", "double").cast("float"))
 
 
-def string_field(obj, key: str) -> Column:
-    """A key's value when it is a JSON string, else null."""
-    return _typed_string(F.try_variant_get(_col(obj), f"$.{key}", "variant"))
-
-
-def number_field(obj, key: str) -> Column:
-    """A key's value as a 32-bit float when it is a JSON number, else null."""
-    return _typed_number(F.try_variant_get(_col(obj), f"$.{key}", "variant"))
-
-
 # The message object as a struct of untyped (variant) fields: one cast per
 # record splits the object; each small field is then type-checked on its own.
 _FIELDS_OF_VARIANTS = "struct<" + ",".join(f"{k}:variant" for k in MESSAGE_FIELDS) + ">"

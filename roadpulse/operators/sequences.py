@@ -35,10 +35,6 @@ def step_bucket(t_col: str, width: int = 60) -> Column:
     return F.floor(F.col(t_col) / width)
 
 
-def vehicle_window(keys: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy(*order)
-
-
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str], take: Sequence[str]) -> DataFrame:
     """Left join on ``keys`` (null equals null, a null key is a group of its own)
     and ``extra`` columns, adding ``take`` from the right side."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.messages import encode_marker, encode_message
-from roadpulse.functions.timefmt import absolute_time, elapsed_seconds
+from roadpulse.functions.timefmt import absolute_time
 from roadpulse.operators.observations import DEFAULT_STEP, OFF_ROAD_STATES, feed_log_rows
 from roadpulse.sources import tables
 
@@ -135,7 +135,3 @@ def encode_positions(spark: SparkSession, root: str) -> DataFrame:
     """Every stored raw row (repeats included) as a feed message."""
     raw = tables.raw_positions(spark, root)
     return raw.select("seq", encode_message().alias("value"))
-
-
-def elapsed_of(time_col: str, start) -> F.Column:
-    return elapsed_seconds(time_col, _start_lit(start))
