@@ -10,6 +10,8 @@ aggregate.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,3 +59,20 @@ def exact_mean(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     total = F.sum(c.cast("decimal(38,18)")).cast("double")
     return F.try_divide(total, F.count(c))
+
+
+# Offset that maps any 64-bit seq into 0 .. 2^64 - 1, below 10^20.
+_SEQ_SHIFT = Decimal(1 << 63)
+_TIME_SCALE = Decimal(10**20)
+
+
+def time_seq_key(time_col: str = "time", seq_col: str = "seq") -> Column:
+    """One number ordered like ``(time, seq)``: microseconds since 1970 times
+    10^20 plus the shifted seq, as ``decimal(38,0)``.
+
+    ``min_by``/``max_by`` with this key keep fixed-width buffers, so Spark
+    aggregates them by hash (partial aggregation, no sort); a struct key would
+    force a sort-based aggregation of every input row."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
+    seq = F.col(seq_col).cast("decimal(20,0)") + F.lit(_SEQ_SHIFT).cast("decimal(20,0)")
+    return (micros.cast("decimal(38,0)") * F.lit(_TIME_SCALE).cast("decimal(38,0)") + seq).cast("decimal(38,0)")

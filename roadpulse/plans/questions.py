@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.routes import DEFAULT_LINK_LENGTH, route_distance
-from roadpulse.operators.ranking import dense_rank_all, exact_mean, top_k_with_ties, top_with_ties
+from roadpulse.operators.ranking import dense_rank_all, exact_mean, time_seq_key, top_k_with_ties, top_with_ties
 from roadpulse.sources import tables
 
 # Elapsed-second range of the least-occupied question, both ends inclusive.
@@ -128,8 +128,8 @@ def route_table(raw: DataFrame, lo=DEFAULT_LO_T, hi=DEFAULT_HI_T, link_length: f
     """Per name (null name is one group): distinct links (a null link counts as
     one value), observations, first and last position in (time, seq) order and
     the route distance."""
-    rows = in_time_range(raw, lo, hi)
-    order = F.struct("time", "seq")
+    rows = in_time_range(raw, lo, hi).withColumn("_order", time_seq_key())
+    order = F.col("_order")
     grouped = rows.groupBy("name").agg(
         (F.count_distinct("link") + F.max(F.col("link").isNull().cast("int"))).alias("links"),
         F.count(F.lit(1)).alias("observations"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.observations import observations, with_run_day
-from roadpulse.operators.ranking import top_with_ties
+from roadpulse.operators.ranking import time_seq_key, top_with_ties
 from roadpulse.operators.sequences import minute_bucket, with_neighbor, with_runs
 from roadpulse.plans.questions import DEFAULT_HI_T, DEFAULT_LO_T, in_time_range
 from roadpulse.sources import tables
@@ -105,7 +105,7 @@ def traversals_of(obs: DataFrame) -> DataFrame:
     """Visits: maximal runs of a vehicle's consecutive observations on one link."""
     runs = with_runs(obs, VEHICLE, ORDER, minute_bucket("time"), "link", "_visit")
     visits = runs.groupBy(*VEHICLE, "_visit").agg(
-        F.min_by("seq", _order()).alias("first_seq"),
+        F.min_by("seq", time_seq_key()).alias("first_seq"),
         F.first("link").alias("link"),
         F.min("time").alias("entry_time"),
         F.max("time").alias("exit_time"),
