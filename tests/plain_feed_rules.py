@@ -1,6 +1,6 @@
 """Plain-Python statement of the feed rules, used to check the Spark jobs.
 
-Each record is judged on its own with ``json`` and ``datetime``; the ordering
+Each record is read_records on its own with ``json`` and ``datetime``; the ordering
 rules (first marker, gating) are applied by sorting in Python.
 """
 
@@ -26,7 +26,7 @@ def parse_time(text):
         return None
 
 
-def judge(value):
+def read_record(value):
     """(kind, reason-if-invalid, fields) of one record value."""
     if value is None:
         return "invalid", "no_value", None, None
@@ -55,18 +55,18 @@ def judge(value):
 def classify(records):
     """records: list of dicts with partition, offset, timestamp, value.
     Returns {(partition, offset): (reason or None, fields)}."""
-    judged = []
+    read_records = []
     for r in records:
-        kind, reason, text, fields = judge(r["value"])
-        judged.append((r, kind, reason, fields))
+        kind, reason, text, fields = read_record(r["value"])
+        read_records.append((r, kind, reason, fields))
 
     def key(r):
         return (r["timestamp"], r["partition"], r["offset"])
 
-    markers = sorted((j for j in judged if j[1] == "marker"), key=lambda j: key(j[0]))
+    markers = sorted((j for j in read_records if j[1] == "marker"), key=lambda j: key(j[0]))
     first = markers[0] if markers else None
     out = {}
-    for r, kind, reason, fields in judged:
+    for r, kind, reason, fields in read_records:
         k = (r["partition"], r["offset"])
         if reason is not None:
             out[k] = (reason, fields)

@@ -8,7 +8,7 @@ import pytest
 
 from roadpulse.plans import ingest, stats
 from roadpulse.sources import tables
-from tests.feed_reference import classify, judge
+from tests.plain_feed_rules import classify, read_record
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -36,7 +36,7 @@ def test_offset_audit(spark, topic):
         assert g.records == len(rows) and g.min_offset == offsets[0] and g.max_offset == offsets[-1]
         assert g.missing_offsets == offsets[-1] - offsets[0] + 1 - len(set(offsets))
         assert g.null_values == sum(r["value"] is None or len(r["value"]) == 0 for r in rows)
-        assert g.markers == sum(judge(r["value"])[0] == "marker" for r in rows)
+        assert g.markers == sum(read_record(r["value"])[0] == "marker" for r in rows)
         regressions = sum(1 for a, b in zip(rows, rows[1:]) if b["timestamp"] < a["timestamp"])
         assert g.regressions == regressions
 
@@ -54,7 +54,7 @@ def test_duplicate_report(spark, topic):
             continue
         first = min(rows, key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
         expected[(first["partition"], first["offset"])] = (
-            len(rows), max(r["timestamp"] for r in rows), judge(value)[0]
+            len(rows), max(r["timestamp"] for r in rows), read_record(value)[0]
         )
     got = {(r.first_partition, r.first_offset): (r.copies, r.last_timestamp, r.kind)
            for r in ingest.feed_duplicate_report(spark, root).collect()}
@@ -65,7 +65,7 @@ def test_arrival_lag(spark, topic):
     root, recs = topic
     per_time = {}
     for r in recs:
-        kind, _, _, fields = judge(r["value"])
+        kind, _, _, fields = read_record(r["value"])
         if kind == "data":
             per_time.setdefault(fields["time"], []).append(r["timestamp"])
     got = {r.time: r for r in ingest.feed_arrival_lag(spark, root).collect()}
@@ -78,8 +78,8 @@ def test_arrival_lag(spark, topic):
 
 def test_replay_batches(spark, topic):
     root, recs = topic
-    judged = [(r, judge(r["value"])) for r in recs]
-    valid = [(r, j) for r, j in judged if j[1] is None]
+    read_records = [(r, read_record(r["value"])) for r in recs]
+    valid = [(r, j) for r, j in read_records if j[1] is None]
 
     def key(r):
         return (r["timestamp"], r["partition"], r["offset"])

@@ -6,7 +6,7 @@ import math
 import pytest
 
 from roadpulse.plans import ingest
-from tests.feed_reference import classify, judge
+from tests.plain_feed_rules import classify, read_record
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -31,7 +31,7 @@ def test_tap_feed_classifies_every_record(spark, feed):
     rows = {(r.partition, r.offset): r for r in ingest.tap_feed(spark, root).collect()}
     assert len(rows) == len(records)
     for rec in records:
-        kind, _reason, text, fields = judge(rec["value"])
+        kind, _reason, text, fields = read_record(rec["value"])
         got = rows[(rec["partition"], rec["offset"])]
         assert got.kind == kind, (rec, got)
         assert got.text == text
