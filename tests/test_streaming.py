@@ -140,3 +140,22 @@ def test_sessions_match_whole_stream(spark, streamed):
         [{"name": e["name"], "session_start": e["start"], "session_end": e["end"], "observations": e["n"], "links": len(e["links"])} for e in expected]
     )
     assert_same_rows(jobs.merged_sessions(spark, out).toPandas(), exp)
+
+
+def test_slow_link_alerts(spark, data_root):
+    root = f"{data_root}/odd"
+    kept = _kept(spark, root).select("link", "time", "speed").toPandas()
+    links = tables.road_links(spark, root).toPandas().set_index("link_id")
+    kept = kept[kept.link.isin(links.index)]
+    kept["minute"] = kept.time.dt.floor("min")
+    expected = []
+    for (link, minute), g in kept.groupby(["link", "minute"]):
+        speeds = g.speed.dropna().astype(float)
+        ffs = float(links.loc[link, "free_flow_speed"])
+        if len(speeds) >= 3 and speeds.mean() < 0.3 * ffs:
+            expected.append({"link": link, "minute": minute, "avg_speed": speeds.mean(), "speed_n": len(speeds), "free_flow_speed": ffs})
+    import pandas as pd
+
+    exp = pd.DataFrame(expected, columns=["link", "minute", "avg_speed", "speed_n", "free_flow_speed"])
+    got = jobs.stream_slow_link_alerts(spark, root).toPandas()
+    assert_same_rows(got, exp)
