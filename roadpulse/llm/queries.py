@@ -6,10 +6,14 @@ returns the operator's result with short digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.minhash import near_duplicates
+from roadpulse.llm.packing import pack_sequences
+from roadpulse.llm.secrets import BASE, find_secrets
 from roadpulse.llm.substring_dedup import remove_repeated_passages
 
 
@@ -26,3 +30,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), percent=85).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens. The
+    tokenizer's folder is taken from the environment variable TOKENIZER_DIR."""
+    pieces = pack_sequences(_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: how many of each base kind, and where."""
+    spans = F.col("spans")
+    counts = [F.size(F.filter(spans, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE]
+    base = F.filter(spans, lambda x: x["kind"].isin(*BASE))
+    found = find_secrets(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))
