@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.exact_topk import top_inner_products
 from roadpulse.llm.minhash import near_duplicates
 from roadpulse.llm.packing import pack_sequences
+from roadpulse.llm.page_text import extract_text
 from roadpulse.llm.secrets import BASE, find_secrets
 from roadpulse.llm.substring_dedup import remove_repeated_passages
 
@@ -46,7 +48,18 @@ def _listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: how many of each base kind, and where."""
     spans = F.col("spans")
-    counts = [F.size(F.filter(spans, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE]
-    base = F.filter(spans, lambda x: x["kind"].isin(*BASE))
+    of_kind = lambda *kinds: F.filter(spans, lambda x: x["kind"].isin(*kinds))
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in BASE]
     found = find_secrets(_table(spark, folder, "documents"))
-    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(_listed(of_kind(*BASE)), 256).alias("base_sha256"), _listed(spans).alias("spans"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    found = extract_text(_table(spark, folder, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
