@@ -137,20 +137,23 @@ def _similar(percent: int):
 
 
 def _members(keys: DataFrame) -> DataFrame:
-    """Rows ``(bucket, rep, size)`` of the buckets that hold two or more."""
+    """The rows of buckets that hold two or more, with the bucket's ``size``."""
     sizes = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     return keys.join(sizes, "bucket")
 
 
 def _hub(order: Column) -> Column:
-    return F.max(F.struct(order.alias("order"), F.col("rep").alias("b")))["b"]
+    return F.max(F.struct(order.alias("order"), "rep", "component"))
 
 
 def _stars(members: DataFrame, *orders: Column) -> DataFrame:
-    """Candidate pairs: each member of a bucket with the bucket's hubs, the
-    members that come last by each of ``orders``."""
+    """Candidate pairs ``(a, b)``: each member of a bucket with those hubs of the
+    bucket that are in another component. The hubs are the members that come last
+    by each of ``orders``."""
     hubs = members.groupBy("bucket").agg(F.array(*map(_hub, orders)).alias("hubs"))
-    return members.join(hubs, "bucket").select(F.col("rep").alias("a"), F.explode("hubs").alias("b")).where("a != b").distinct()
+    apart = F.filter("hubs", lambda hub: hub["component"] != F.col("component"))
+    met = members.join(hubs, "bucket").select(F.col("rep").alias("a"), apart.alias("hubs")).where(F.size("hubs") > 0)
+    return met.select("a", F.explode("hubs.rep").alias("b")).distinct()
 
 
 def _joined_bands(bands: Column) -> Column:
@@ -190,16 +193,15 @@ def near_duplicates(
     known = signed.where("id is not null and n_shingles > 0")
     copies = known.groupBy("shingle_set").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
     members = _members(copies.select("rep", F.explode("bands").alias("bucket"))).checkpoint()
-    star = _stars(members.join(members.groupBy("rep").agg(F.sum("size").alias("met")), "rep"), F.col("met"))
+    star = _stars(members.withColumn("component", F.col("rep")).join(members.groupBy("rep").agg(F.sum("size").alias("met")), "rep"), F.col("met"))
     sets = texts.join(members.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").mapInArrow(_full_sets(width, fold_case), "id long, shingles binary").checkpoint()
     links = _confirmed(star, sets, percent).checkpoint()
 
     placed = members.join(connected_components(links).withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     rest = placed.join(split, "bucket", "left_semi").select("rep", "component").distinct().checkpoint()
-    finer = copies.join(rest, "rep", "left_semi").select("rep", F.explode(_joined_bands(F.col("bands"))).alias("bucket"))
-    ends = [rest.select(F.col("rep").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab"]
-    apart = _stars(_members(finer), *[F.xxhash64("bucket", "rep", F.lit(i)) for i in range(DRAWN_HUBS)]).join(ends[0], "a").join(ends[1], "b").where("a_in != b_in").select("a", "b")
+    finer = copies.join(rest, "rep").select("rep", "component", F.explode(_joined_bands(F.col("bands"))).alias("bucket"))
+    apart = _stars(_members(finer), *[F.xxhash64("bucket", "rep", F.lit(i)) for i in range(DRAWN_HUBS)])
     late = _confirmed(apart, sets, percent)
 
     same = known.join(copies.select("shingle_set", "rep"), "shingle_set").select(F.col("id").alias("a"), F.col("rep").alias("b"))
