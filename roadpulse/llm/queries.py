@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.embedding_dedup import near_duplicate_vectors
 from roadpulse.llm.exact_topk import top_inner_products
 from roadpulse.llm.minhash import near_duplicates
 from roadpulse.llm.packing import pack_sequences
@@ -63,3 +64,8 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     found = extract_text(_table(spark, folder, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
