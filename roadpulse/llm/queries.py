@@ -16,6 +16,7 @@ from roadpulse.llm.exact_topk import top_inner_products
 from roadpulse.llm.minhash import near_duplicates
 from roadpulse.llm.packing import pack_sequences
 from roadpulse.llm.page_text import extract_text
+from roadpulse.llm.quality import judge_quality
 from roadpulse.llm.secrets import BASE, find_secrets
 from roadpulse.llm.substring_dedup import remove_repeated_passages
 
@@ -69,3 +70,9 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.93 or more."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return judge_quality(docs, labels.where("quality = 1").select("doc_id")).select("doc_id", "lang", "quality.*")
