@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.embedding_dedup import near_duplicate_vectors
 from roadpulse.llm.exact_topk import top_inner_products
+from roadpulse.llm.line_dedup import remove_repeated_lines
 from roadpulse.llm.minhash import near_duplicates
+from roadpulse.llm.mixing import mix_sources
 from roadpulse.llm.packing import pack_sequences
 from roadpulse.llm.page_text import extract_text
 from roadpulse.llm.quality import judge_quality
@@ -76,3 +78,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled as good."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     return judge_quality(docs, labels.where("quality = 1").select("doc_id")).select("doc_id", "lang", "quality.*")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that occur earlier."""
+    left = remove_repeated_lines(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_removed", F.length("text").cast("long").alias("n_chars"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every use of every document in a mix of sources with tempered weights."""
+    return mix_sources(_table(spark, folder, "documents")).select("doc_id", "source", "mix.*")
