@@ -40,8 +40,8 @@ def traffic_report(argv: list[str]) -> None:
     parser.add_argument("--out", required=True, help="folder for the report table")
     parser.add_argument("--lo-s", type=int, default=questions.DEFAULT_LO_S)
     parser.add_argument("--hi-s", type=int, default=questions.DEFAULT_HI_S)
-    parser.add_argument("--lo-t", default=questions.DEFAULT_LO_T.isoformat(sep=" "))
-    parser.add_argument("--hi-t", default=questions.DEFAULT_HI_T.isoformat(sep=" "))
+    parser.add_argument("--lo-t", help="first stored time, e.g. '2025-03-04 10:30:00' (default: open)")
+    parser.add_argument("--hi-t", help="last stored time (default: open)")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 

@@ -27,6 +27,8 @@ KIND_INVALID = "invalid"
 
 # Variant type names of JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+# Array element that marks the end of a text.
+_END = "#end"
 # A JSON text that is one object: optional white space, braces at both ends.
 _OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
 
@@ -41,9 +43,15 @@ def payload_text(value) -> Column:
 
 
 def parse_object(text) -> Column:
-    """Variant of the text when it is exactly one JSON object, else null."""
+    """Variant of the text when it is exactly one JSON object, else null.
+
+    The parser stops after the first value and ignores what follows, so the text is
+    read as the first of two array elements: the second is found in its place only
+    if the object is all there is before it."""
     t = _col(text)
-    return F.when(t.rlike(_OBJECT_SHAPE), F.try_parse_json(t))
+    both = F.when(t.rlike(_OBJECT_SHAPE), F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END}"]'))))
+    alone = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def _typed_string(field: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 WIRE_FORMAT = "dd/MM/yyyy HH:mm:ss"
 
 # Exactly two-digit day, month, hour, minute and second fields and a four-digit year.
-WIRE_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
+WIRE_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d\z"
 
 
 def _col(c) -> Column:
@@ -22,7 +22,8 @@ def _col(c) -> Column:
 
 def parse_wire_time(text) -> Column:
     """String in wire format to ``timestamp_ntz``; null unless the text has the
-    exact shape and names a real calendar instant (no 31 February, no hour 24)."""
+    exact shape and names a real calendar instant (no 31 February, no hour 24, no
+    second 60)."""
     s = _col(text)
 
     def part(pos: int, length: int) -> Column:

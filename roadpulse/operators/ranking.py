@@ -49,16 +49,19 @@ def dense_rank_all(df: DataFrame, col: str, kind: str = "max", rank_col: str = "
     return df.withColumn(rank_col, rank.cast("bigint"))
 
 
+_MEAN_SCALE = float(1 << 40)
+
+
 def exact_mean(col: str | Column) -> Column:
-    """Mean of a float column that does not depend on summation order.
+    """Mean of a 32-bit float column, the same for equal means.
 
-    Values are summed as decimals, so equal multisets of values give bit-equal
-    means on every run, on any partitioning; that keeps ties between groups
-    stable when a stage is recomputed after an executor loss.
+    A value times 2^40 is a whole number (for values from 2^-17 to 2^22), so sums are
+    exact whatever their order, and the quotient is rounded once. Groups with the
+    same mean therefore tie, however many values each has.
     """
     c = F.col(col) if isinstance(col, str) else col
-    total = F.sum(c.cast("decimal(38,18)")).cast("double")
-    return F.try_divide(total, F.count(c))
+    total = F.sum((c.cast("double") * _MEAN_SCALE).try_cast("bigint").cast("decimal(38,0)"))
+    return F.try_divide(total, F.count(c)).cast("double") / _MEAN_SCALE
 
 
 # Offset that maps any 64-bit seq into 0 .. 2^64 - 1, below 10^20.

@@ -126,6 +126,7 @@ def run_log_to_raw(spark: SparkSession, log_path: str, raw_path: str, stats_path
 
     log = spark.read.schema(schemas.SIM_LOG).parquet(log_path)
     raw = raw_of_log(log, start, step)
+    raw = raw.withColumn("seq", F.monotonically_increasing_id())
     raw.write.mode("errorifexists").parquet(raw_path)
     stored = spark.read.schema(raw.schema).parquet(raw_path)
     link_stats_of(stored, _start_lit(start)).write.mode("errorifexists").parquet(stats_path)

@@ -302,13 +302,18 @@ def run_ingest(
 
     Order of writes: the epoch table (only if none is stored yet), then the raw
     table, the link statistics and the quarantine of rejected records, each into
-    ``<table>/batch_id=<id>`` replacing that batch's earlier attempt. Returns the
+    ``<table>/batch_id=<id>-<digest>``. The digest is made from the positions of the
+    records, so repeating a batch changes nothing, and other records are stored even
+    if they come under a used id or beside the batches of a stream. Returns the
     number of records per outcome (``stored`` and each reject reason).
     """
     from roadpulse.sources import sinks
     from roadpulse.sources.tables import spread
 
     records = spread(records)
+    at = F.xxhash64("topic", "partition", "offset")
+    digest = records.agg(F.format_string("%s-%x", F.count("*").cast("string"), F.bit_xor(at))).first()[0]
+    batch = f"{batch_id}-{digest}"
     epoch = persist_epoch(spark, records, out_dir)
     marker = marker_literal(epoch) if epoch else F.lit(None).cast(
         "struct<timestamp:timestamp,partition:int,offset:bigint,time:timestamp_ntz>"
@@ -317,11 +322,11 @@ def run_ingest(
     try:
         base = out_dir.rstrip("/")
         kept = classified.where(F.col("reason").isNull())
-        sinks.write_raw(kept, f"{base}/raw", zone=zone, batch_id=batch_id)
+        sinks.write_raw(kept, f"{base}/raw", zone=zone, batch_id=batch)
         if epoch:
-            sinks.write_link_stats(link_stats_of(kept, marker.getField("time")), f"{base}/link_stats", batch_id=batch_id)
+            sinks.write_link_stats(link_stats_of(kept, marker.getField("time")), f"{base}/link_stats", batch_id=batch)
         rejected = classified.where(F.col("reason").isNotNull()).select(*ORDER_COLS, "reason", "value")
-        sinks.write_table(rejected, f"{base}/quarantine", batch_id=batch_id, partition_by=("reason",))
+        sinks.write_table(rejected, f"{base}/quarantine", batch_id=batch, partition_by=("reason",))
         counts = classified.groupBy(F.coalesce("reason", F.lit("stored")).alias("outcome")).count().collect()
     finally:
         classified.unpersist()

@@ -14,8 +14,6 @@ keep constant state per group instead of collecting position lists.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +25,14 @@ from roadpulse.sources import tables
 DEFAULT_LO_S = 200
 DEFAULT_HI_S = 500
 
-# Default time range of the raw-table questions: the whole stored period of the
-# six daily runs (10:30 on 3 March 2025 to the end of the run on 8 March 2025).
-DEFAULT_LO_T = dt.datetime(2025, 3, 3, 0, 0, 0)
-DEFAULT_HI_T = dt.datetime(2025, 3, 8, 23, 59, 59)
+# Default time range of the raw-table questions: open at both ends.
+DEFAULT_LO_T = None
+DEFAULT_HI_T = None
 
 
 def _ts(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock literal. The text form keeps the session's zone out of it."""
+    return F.lit(value if isinstance(value, str) else value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def in_elapsed_range(stats: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
@@ -51,11 +47,17 @@ def in_elapsed_range(stats: DataFrame, lo: int | None, hi: int | None) -> DataFr
 
 def in_time_range(raw: DataFrame, lo, hi) -> DataFrame:
     """Rows with lo <= time <= hi, compared on the bare column so the bounds
-    reach the Parquet scan. A table partitioned by ``run_day`` also gets the
-    matching day range, which prunes whole partitions."""
-    rows = raw.where(F.col("time").between(_ts(lo), _ts(hi)))
-    if "run_day" in raw.columns:
-        rows = rows.where(F.col("run_day").between(F.to_date(_ts(lo)), F.to_date(_ts(hi))))
+    reach the Parquet scan. A missing bound is open; rows without a time are left
+    out. A table partitioned by ``run_day`` also gets the matching day range, which
+    prunes whole partitions."""
+    rows = raw.where(F.col("time").isNotNull())
+    days = "run_day" in raw.columns
+    if lo is not None:
+        rows = rows.where(F.col("time") >= _ts(lo))
+        rows = rows.where(F.col("run_day") >= F.to_date(_ts(lo))) if days else rows
+    if hi is not None:
+        rows = rows.where(F.col("time") <= _ts(hi))
+        rows = rows.where(F.col("run_day") <= F.to_date(_ts(hi))) if days else rows
     return rows
 
 

@@ -84,17 +84,19 @@ def upsert_link_stats(spark: SparkSession, root: str) -> DataFrame:
 def run_upsert(spark: SparkSession, table: str, source: DataFrame, batch_id: str) -> str | None:
     """Apply one source batch to the statistics ``table`` (a versioned table).
 
-    The new version is named by the batch id, so re-applying a batch that is
-    already in the table changes nothing; the previous version stays readable
-    until the new one commits."""
+    Versions are ordered by the time they were made, and each name ends in the id
+    of the batch it added, so re-applying a batch that is already in the table
+    changes nothing. The previous version stays readable until the new one commits."""
     from roadpulse import schemas
 
-    if storage.exists(spark, f"{table.rstrip('/')}/{storage.VERSIONS}/{batch_id}/_SUCCESS"):
+    versions = f"{table.rstrip('/')}/{storage.VERSIONS}"
+    done = [v for v in storage.list_dirs(spark, versions) if v.partition(".")[2] == batch_id]
+    if any(storage.exists(spark, f"{versions}/{v}/_SUCCESS") for v in done):
         return None
     current = storage.read_latest(spark, table, schemas.LINK_STATS)
     if current is None:
         current = spark.createDataFrame([], schemas.LINK_STATS)
-    return storage.publish(upsert_stats(current, source), table, version=batch_id)
+    return storage.publish(upsert_stats(current, source), table, version=f"{storage.new_version_id()}.{batch_id}")
 
 
 def link_stats_time_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -15,15 +15,23 @@ from pyspark.sql import functions as F
 from roadpulse.functions.timefmt import shift_zone
 from roadpulse.sources import storage
 
-RAW_COLUMNS = ("name", "origin", "destination", "time", "link", "position", "spacing", "speed")
+RAW_COLUMNS = ("seq", "name", "origin", "destination", "time", "link", "position", "spacing", "speed")
 STATS_COLUMNS = ("link", "time", "vcount", "vspeed", "speed_sum", "speed_n")
 
 
+def with_seq(rows: DataFrame) -> DataFrame:
+    """Add ``seq``, a unique number per message in offset order, unless the rows
+    have one: the offset above 20 bits of partition number."""
+    if "seq" in rows.columns:
+        return rows
+    return rows.withColumn("seq", F.col("offset") * (1 << 20) + F.col("partition"))
+
+
 def write_table(
     df: DataFrame,
     path: str | None,
     fmt: str = "parquet",
-    batch_id: int | None = None,
+    batch_id: int | str | None = None,
     partition_by: tuple[str, ...] = (),
     **options,
 ) -> None:
@@ -49,7 +57,7 @@ def write_raw(
     path: str | None,
     fmt: str = "parquet",
     zone: str | None = None,
-    batch_id: int | None = None,
+    batch_id: int | str | None = None,
     by_day: bool = True,
     **options,
 ) -> None:
@@ -59,14 +67,14 @@ def write_raw(
     With ``by_day`` (file formats) rows are partitioned by ``run_day``, the date
     of ``time``, so time-range readers prune whole days at the file listing."""
     keep = [c for c in ("partition", "offset") if c in rows.columns] + list(RAW_COLUMNS)
-    out = rows.withColumn("time", shift_zone("time", zone)).select(*keep)
+    out = with_seq(rows).withColumn("time", shift_zone("time", zone)).select(*keep)
     parts: tuple[str, ...] = ()
     if by_day and path is not None:
         out, parts = out.withColumn("run_day", F.to_date("time")), ("run_day",)
     write_table(out, path, fmt, batch_id, parts, **options)
 
 
-def write_link_stats(stats: DataFrame, path: str | None, fmt: str = "parquet", batch_id: int | None = None, **options) -> None:
+def write_link_stats(stats: DataFrame, path: str | None, fmt: str = "parquet", batch_id: int | str | None = None, **options) -> None:
     """Store per-link statistics with their exact sums beside the means."""
     write_table(stats.select(*STATS_COLUMNS), path, fmt, batch_id, **options)
 

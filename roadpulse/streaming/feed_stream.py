@@ -35,6 +35,7 @@ from roadpulse.functions.messages import KIND_DATA, KIND_MARKER, decode_payload
 from roadpulse.functions.timefmt import minute_of
 from roadpulse.plans.ingest import ORDER_COLS, RAW_COLUMNS, link_stats_of, order_key
 from roadpulse.sources import storage
+from roadpulse.sources.sinks import with_seq
 from roadpulse.sources.tables import spread
 
 DEFAULT_TRIGGER = "2 seconds"
@@ -193,7 +194,7 @@ def run_available(
 
 
 def raw_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> None:
-    write_batch(kept.select(*RAW_COLUMNS), out_dir, "raw", batch_id)
+    write_batch(with_seq(kept).select("seq", *RAW_COLUMNS), out_dir, "raw", batch_id)
 
 
 def link_stats_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> None:

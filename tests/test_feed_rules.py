@@ -80,3 +80,13 @@ def test_feed_epoch_and_link_stats(spark, feed):
             assert math.isclose(r.vspeed, ssum / n, rel_tol=1e-9)
         else:
             assert r.vspeed is None and r.speed_sum is None
+
+
+def test_text_after_the_object_and_impossible_seconds_are_rejected(spark):
+    from roadpulse.functions.messages import decode_payload
+
+    # Made-up payloads: one good message, then broken variants of it.
+    good = '{"name": "1", "time": "04/03/2025 10:30:00"}'
+    bad = [good + ' {"x": 1}', good + " oops }", good + ',"#end",{}', good.replace(":00", ":60"), good.replace(':00"', ':00\\n"')]
+    frame = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate([good, *bad])], "i int, value binary")
+    assert [r.valid for r in decode_payload(frame).orderBy("i").collect()] == [True] + [False] * len(bad)

@@ -16,7 +16,7 @@ def test_run_ingest_writes_epoch_first_and_is_idempotent(spark, data_root, scrat
     assert first == again
     assert first["first_marker"] == 1
     assert sum(first.values()) == records.count()
-    stored = spark.read.parquet(f"{scratch}/raw").drop("batch_id", "run_day")
+    stored = spark.read.parquet(f"{scratch}/raw").drop("batch_id", "run_day", "seq")
     assert_same_rows(stored.toPandas(), ingest.ingest_feed(spark, root).toPandas())
     rejects = spark.read.parquet(f"{scratch}/quarantine")
     assert rejects.count() == ingest.feed_rejects(spark, root).count()
@@ -96,3 +96,32 @@ def test_day_partitions_prune_time_ranges(spark, data_root, scratch):
     assert "PartitionFilters" in plan and "run_day" in plan
     expected = rows.where(F.to_date("time") == F.lit("2025-03-04").cast("date")).count()
     assert day.count() == expected
+
+
+def test_other_records_under_a_used_batch_id_are_stored(spark, data_root, scratch):
+    records = spark.read.schema(schemas.FEED_RECORDS).parquet(tables.table_path(f"{data_root}/sf0.001", "feed_records"))
+    stored = [ingest.run_ingest(spark, records.where(part), scratch)["stored"] for part in ("partition = 0", "partition > 0", "partition = 0")]
+    raw_rows = spark.read.parquet(f"{scratch}/raw")
+    assert min(stored) > 0 and stored[0] == stored[2]
+    assert raw_rows.count() == raw_rows.select("seq").distinct().count() == stored[0] + stored[1]
+
+
+def test_ingested_rows_answer_the_route_question(spark, data_root, scratch):
+    records = spark.read.schema(schemas.FEED_RECORDS).parquet(tables.table_path(f"{data_root}/sf0.001", "feed_records"))
+    ingest.run_ingest(spark, records, scratch)
+    report = questions.run_traffic_report(spark, f"{scratch}/link_stats", f"{scratch}/raw", f"{scratch}/report")
+    assert report["fastest"] >= 1 and report["longest_route"] >= 1
+    stored = spark.read.schema(schemas.RAW_POSITIONS).parquet(f"{scratch}/raw")
+    assert questions.longest(stored).where("route_distance is null").count() == 0
+
+
+def test_upserts_count_in_the_order_they_came(spark, scratch):
+    one = spark.range(1).selectExpr("'A' link", "1L time", "1L vcount", "2D vspeed", "2D speed_sum", "1L speed_n")
+    for batch in ("8", "9", "10", "11", "9"):
+        stats.run_upsert(spark, f"{scratch}/stats", one, batch)
+    assert storage.read_latest(spark, f"{scratch}/stats").first().vcount == 4
+
+
+def test_equal_means_tie_whatever_their_number_of_values(spark):
+    rows = spark.range(1599).selectExpr("if(id = 0, 'A', 'B') link", "cast(13.37 as float) speed", "timestamp_ntz'2025-03-03 10:30:00' time")
+    assert {r.link for r in questions.fastest(rows).collect()} == {"A", "B"}
