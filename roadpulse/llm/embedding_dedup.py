@@ -103,7 +103,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str
     # Equal vectors are compared once and counted with their number.
     single = known.groupBy("label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
 
-    margin = float(np.sqrt(2 - 2 * cosine))
+    # Half the usual distance of a pair at the limit, along a random direction: such
+    # a pair parts in about one tree of ten, and closer pairs hardly ever.
+    margin = float(np.sqrt(2 - 2 * cosine)) / 2
     leaves = _leaves(single, margin).checkpoint()
     parts = leaves.groupBy("node").agg(F.ceil(F.count("*") / (2 * LEAF)).cast("int").alias("parts"))
     held = leaves.groupBy("id").agg(F.collect_set("node").alias("nodes"))
