@@ -90,4 +90,10 @@ REPORTS: dict[str, Report] = {
     "stream_feed_monitor": stream_jobs.stream_feed_monitor,
     "link_speed_forecast": models.link_speed_forecast,
     "travel_time_model": models.travel_time_model,
+    "feed_traffic_report": questions.feed_traffic_report,
+    "junction_delays": vehicles.junction_delays,
+    "link_queue_spillback": simlog.link_queue_spillback,
+    "run_scorecard": simlog.run_scorecard,
+    "ingest_batch_metrics": stream_jobs.ingest_batch_metrics,
+    "forecast_accuracy": models.forecast_accuracy,
 }

@@ -63,3 +63,9 @@ def minute_of(ts) -> Column:
     result stays ``timestamp_ntz`` (``date_trunc`` returns a zoned timestamp)."""
     c = _col(ts)
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal of a ``datetime`` or ISO text. The text form keeps
+    the zones of the session and of this machine out of it."""
+    return F.lit(value if isinstance(value, str) else value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.messages import encode_marker, encode_message
-from roadpulse.functions.timefmt import absolute_time
+from roadpulse.functions.timefmt import absolute_time, wall_clock
 from roadpulse.operators.observations import DEFAULT_STEP, OFF_ROAD_STATES, feed_log_rows
 from roadpulse.sources import tables
 
@@ -28,12 +28,6 @@ DEFAULT_START = dt.datetime(2025, 3, 3, 10, 30, 0)
 MARKER_TICK = -1
 
 
-def _start_lit(start) -> F.Column:
-    if isinstance(start, str):
-        start = dt.datetime.fromisoformat(start)
-    return F.lit(start).cast("timestamp_ntz")
-
-
 def normalized_log(log: DataFrame, start=DEFAULT_START) -> DataFrame:
     """Feed rows with message column names and absolute times."""
     return log.select(
@@ -41,7 +35,7 @@ def normalized_log(log: DataFrame, start=DEFAULT_START) -> DataFrame:
         "name",
         F.col("orig").alias("origin"),
         F.col("dest").alias("destination"),
-        absolute_time(F.col("t"), _start_lit(start)).alias("time"),
+        absolute_time(F.col("t"), wall_clock(start)).alias("time"),
         "link",
         F.col("x").alias("position"),
         F.col("s").alias("spacing"),
@@ -55,7 +49,7 @@ def feed_of(log: DataFrame, start=DEFAULT_START, step: int = DEFAULT_STEP) -> Da
     rows = normalized_log(feed_log_rows(log, step), start)
     data = rows.select(F.col("t").cast("bigint").alias("tick"), encode_message().alias("value"))
     marker = log.sparkSession.range(1).select(
-        F.lit(MARKER_TICK).cast("bigint").alias("tick"), encode_marker(_start_lit(start)).alias("value")
+        F.lit(MARKER_TICK).cast("bigint").alias("tick"), encode_marker(wall_clock(start)).alias("value")
     )
     return marker.unionByName(data)
 
@@ -77,12 +71,15 @@ def write_feed(feed: DataFrame, path: str, fmt: str = "text", partitions: int |
     """Write the feed marker first, then ticks ascending.
 
     ``fmt='text'`` writes one JSON message per line into ordered part files;
-    ``fmt='kafka'`` publishes to the topic named in ``options`` (unkeyed).
+    ``fmt='kafka'`` publishes to the topic named in ``options`` (unkeyed), and sends
+    data only after the marker's write has finished. Ranges of ticks are then sent
+    side by side.
     """
     n = partitions or max(1, feed.sparkSession.sparkContext.defaultParallelism)
     ordered = feed.repartitionByRange(n, "tick").sortWithinPartitions("tick")
     if fmt == "kafka":
-        ordered.select(F.col("value").cast("binary").alias("value")).write.format("kafka").options(**options).save()
+        for part in (feed.where(F.col("tick") == MARKER_TICK), ordered.where(F.col("tick") != MARKER_TICK)):
+            part.select(F.col("value").cast("binary").alias("value")).write.format(fmt).options(**options).save()
     elif fmt == "text":
         ordered.select("value").write.mode("errorifexists").text(path)
     else:
@@ -129,7 +126,7 @@ def run_log_to_raw(spark: SparkSession, log_path: str, raw_path: str, stats_path
     raw = raw.withColumn("seq", F.monotonically_increasing_id())
     raw.write.mode("errorifexists").parquet(raw_path)
     stored = spark.read.schema(raw.schema).parquet(raw_path)
-    link_stats_of(stored, _start_lit(start)).write.mode("errorifexists").parquet(stats_path)
+    link_stats_of(stored, wall_clock(start)).write.mode("errorifexists").parquet(stats_path)
 
 
 def encode_positions(spark: SparkSession, root: str) -> DataFrame:

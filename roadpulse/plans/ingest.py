@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.messages import KIND_DATA, KIND_MARKER, decode_payload
-from roadpulse.functions.timefmt import elapsed_seconds, shift_zone
+from roadpulse.functions.timefmt import elapsed_seconds, shift_zone, wall_clock
 from roadpulse.sources import tables
 
 ORDER_COLS = ("timestamp", "partition", "offset")
@@ -273,7 +273,7 @@ def marker_literal(epoch: dict) -> Column:
         F.lit(epoch["timestamp"]).cast("timestamp").alias("timestamp"),
         F.lit(epoch["partition"]).cast("int").alias("partition"),
         F.lit(epoch["offset"]).cast("bigint").alias("offset"),
-        F.lit(epoch["time"]).cast("timestamp_ntz").alias("time"),
+        wall_clock(epoch["time"]).alias("time"),
     )
 
 

@@ -17,9 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse import schemas
 from roadpulse.functions.routes import DEFAULT_LINK_LENGTH, route_distance
+from roadpulse.functions.timefmt import wall_clock
 from roadpulse.operators.ranking import dense_rank_all, exact_mean, time_seq_key, top_k_with_ties, top_with_ties
-from roadpulse.sources import tables
+from roadpulse.plans.ingest import ORDER_COLS, run_ingest
+from roadpulse.sources import storage, tables
 
 # Elapsed-second range of the least-occupied question, both ends inclusive.
 DEFAULT_LO_S = 200
@@ -30,11 +33,6 @@ DEFAULT_LO_T = None
 DEFAULT_HI_T = None
 
 
-def _ts(value) -> F.Column:
-    """A wall-clock literal. The text form keeps the session's zone out of it."""
-    return F.lit(value if isinstance(value, str) else value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
 def in_elapsed_range(stats: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
     """Rows with lo <= time <= hi; a missing bound is open."""
     cond = F.lit(True)
@@ -53,11 +51,11 @@ def in_time_range(raw: DataFrame, lo, hi) -> DataFrame:
     rows = raw.where(F.col("time").isNotNull())
     days = "run_day" in raw.columns
     if lo is not None:
-        rows = rows.where(F.col("time") >= _ts(lo))
-        rows = rows.where(F.col("run_day") >= F.to_date(_ts(lo))) if days else rows
+        rows = rows.where(F.col("time") >= wall_clock(lo))
+        rows = rows.where(F.col("run_day") >= F.to_date(wall_clock(lo))) if days else rows
     if hi is not None:
-        rows = rows.where(F.col("time") <= _ts(hi))
-        rows = rows.where(F.col("run_day") <= F.to_date(_ts(hi))) if days else rows
+        rows = rows.where(F.col("time") <= wall_clock(hi))
+        rows = rows.where(F.col("run_day") <= F.to_date(wall_clock(hi))) if days else rows
     return rows
 
 
@@ -126,11 +124,11 @@ def link_mean_speeds(spark: SparkSession, root: str, lo=DEFAULT_LO_T, hi=DEFAULT
 # Longest routes and their relatives
 
 
-def route_table(raw: DataFrame, lo=DEFAULT_LO_T, hi=DEFAULT_HI_T, link_length: float = DEFAULT_LINK_LENGTH) -> DataFrame:
+def route_table(raw: DataFrame, lo=DEFAULT_LO_T, hi=DEFAULT_HI_T, link_length: float = DEFAULT_LINK_LENGTH, order: F.Column | None = None) -> DataFrame:
     """Per name (null name is one group): distinct links (a null link counts as
-    one value), observations, first and last position in (time, seq) order and
-    the route distance."""
-    rows = in_time_range(raw, lo, hi).withColumn("_order", time_seq_key())
+    one value), observations, first and last position in (time, seq) order, or in
+    that of ``order``, and the route distance."""
+    rows = in_time_range(raw, lo, hi).withColumn("_order", time_seq_key() if order is None else order)
     order = F.col("_order")
     grouped = rows.groupBy("name").agg(
         (F.count_distinct("link") + F.max(F.col("link").isNull().cast("int"))).alias("links"),
@@ -149,8 +147,8 @@ def route_table(raw: DataFrame, lo=DEFAULT_LO_T, hi=DEFAULT_HI_T, link_length: f
     )
 
 
-def longest(raw: DataFrame, lo=DEFAULT_LO_T, hi=DEFAULT_HI_T, link_length: float = DEFAULT_LINK_LENGTH) -> DataFrame:
-    routes = route_table(raw, lo, hi, link_length).select("name", "route_distance")
+def longest(raw: DataFrame, lo=DEFAULT_LO_T, hi=DEFAULT_HI_T, link_length: float = DEFAULT_LINK_LENGTH, order: F.Column | None = None) -> DataFrame:
+    routes = route_table(raw, lo, hi, link_length, order).select("name", "route_distance")
     return top_with_ties(routes, "route_distance", "max")
 
 
@@ -183,6 +181,7 @@ def traffic_report_of(
     lo_t=DEFAULT_LO_T,
     hi_t=DEFAULT_HI_T,
     link_length: float = DEFAULT_LINK_LENGTH,
+    order: F.Column | None = None,
 ) -> DataFrame:
     """The three answers as ``(question, subject, value)`` rows."""
     q1 = least_occupied(stats, lo_s, hi_s).select(
@@ -191,7 +190,7 @@ def traffic_report_of(
     q2 = fastest(raw, lo_t, hi_t).select(
         F.lit("fastest").alias("question"), F.col("link").alias("subject"), F.col("avg_speed").alias("value")
     )
-    q3 = longest(raw, lo_t, hi_t, link_length).select(
+    q3 = longest(raw, lo_t, hi_t, link_length, order).select(
         F.lit("longest_route").alias("question"), F.col("name").alias("subject"), F.col("route_distance").alias("value")
     )
     return q1.unionByName(q2).unionByName(q3)
@@ -201,6 +200,24 @@ def traffic_report(spark: SparkSession, root: str, **params) -> DataFrame:
     return traffic_report_of(tables.link_stats(spark, root), tables.raw_positions(spark, root), **params)
 
 
+def stored_traffic_report(spark: SparkSession, store: str, **params) -> DataFrame:
+    """The three answers from the tables that ingest keeps in the folder ``store``.
+    Positions of equal time count in the order in which their messages arrived."""
+    raw = spark.read.schema(schemas.STORED_RAW).parquet(f"{store}/raw")
+    # Without a start marker nothing is counted, and there are no statistics yet.
+    has_stats = storage.exists(spark, f"{store}/link_stats")
+    stats = spark.read.schema(schemas.LINK_STATS).parquet(f"{store}/link_stats") if has_stats else spark.createDataFrame([], schemas.LINK_STATS)
+    return traffic_report_of(stats, raw, order=F.struct("time", *ORDER_COLS), **params)
+
+
+def feed_traffic_report(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Ingest the captured topic into new tables and answer the three questions
+    from them."""
+    store = storage.scratch_dir(spark, "feed_report")
+    run_ingest(spark, tables.feed_records(spark, root), store)
+    return stored_traffic_report(spark, store, **params)
+
+
 def run_traffic_report(
     spark: SparkSession,
     stats_path: str,
@@ -213,8 +230,6 @@ def run_traffic_report(
 ) -> dict[str, int]:
     """Entry point: read the two stored tables, write the report table and
     return the number of rows per question (0 means no rows in range)."""
-    from roadpulse import schemas
-
     stats = spark.read.schema(schemas.LINK_STATS).parquet(stats_path)
     raw = spark.read.schema(schemas.RAW_POSITIONS).parquet(raw_path)
     report = traffic_report_of(stats, raw, lo_s, hi_s, lo_t, hi_t)

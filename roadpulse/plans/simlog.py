@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.operators.observations import DEFAULT_STEP, OFF_ROAD_STATES, step_rows
 from roadpulse.operators.ranking import top_k_with_ties
 from roadpulse.operators.sequences import change_points, run_heads, step_bucket, with_neighbor, with_running_count
@@ -161,3 +162,36 @@ def stopped_intervals(spark: SparkSession, root: str) -> DataFrame:
         )
         .select("name", "start_t", "end_t", "steps", "link")
     )
+
+
+def link_queue_spillback(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes in which a link's queue fills the link and blocks the junction before
+    it, in the single log (``run`` is null) and in every run of the run logs."""
+    single = tables.sim_log(spark, root).withColumn("run", F.lit(None).cast("bigint"))
+    logs = single.unionByName(tables.run_log(spark, root)).where(F.col("t") % DEFAULT_STEP == 0)
+    steps = logs.select("run", "name", "t", "link", "dn", "v").distinct().where(F.col("v") < QUEUE_SPEED)
+    queues = steps.groupBy("run", "link", "t").agg(F.sum("dn").alias("queued"))
+    room = F.round(F.col("length") * F.col("jam_density") * F.col("lanes"), 6)
+    network = tables.road_links(spark, root).select(F.col("link_id").alias("link"), "from_node", room.alias("room"))
+    full = queues.join(broadcast_if_small(network), "link").where((F.col("queued") > 0) & (F.col("queued") >= F.col("room")))
+    return full.groupBy("run", "link", F.floor(F.col("t") / 60).alias("minute"), "from_node", "room").agg(
+        F.count(F.lit(1)).alias("full_steps"), F.max("queued").alias("max_queued")
+    ).select("run", "link", "minute", "from_node", "full_steps", "max_queued", "room")
+
+
+def run_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles, completed trips, mean trip time and mean delay of every run, to
+    compare runs. Delay is trip time, waiting included, beyond the free-flow time of
+    the links a vehicle was seen on."""
+    seen = tables.run_log(spark, root).groupBy("run", "name", "link").agg(F.min("t").alias("t"))
+    free = tables.road_links(spark, root).select(F.col("link_id").alias("link"), (F.col("length") / F.col("free_flow_speed")).alias("free"))
+    trips = seen.join(broadcast_if_small(free), "link", "left").groupBy("run", "name").agg(
+        (F.min(F.when(F.col("link") == "trip_end", F.col("t"))) - F.min("t")).alias("seconds"),
+        F.coalesce(F.sum("free"), F.lit(0.0)).alias("free"),
+    )
+    return trips.groupBy("run").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.count("seconds").alias("completed"),
+        F.avg("seconds").alias("avg_seconds"),
+        F.avg(F.col("seconds") - F.col("free")).alias("avg_delay"),
+    )

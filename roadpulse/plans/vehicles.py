@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.operators.observations import observations, with_run_day
 from roadpulse.operators.ranking import time_seq_key, top_with_ties
-from roadpulse.operators.sequences import minute_bucket, with_neighbor, with_runs
+from roadpulse.operators.sequences import minute_bucket, run_heads, with_neighbor, with_runs
 from roadpulse.plans.questions import DEFAULT_HI_T, DEFAULT_LO_T, in_time_range
 from roadpulse.sources import tables
 
@@ -128,6 +129,26 @@ def link_mean_travel_time(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def junction_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Mean delay per junction and signal group, to find signals whose green times
+    need changing.
+
+    A vehicle crosses a junction when its next visit is to a link that begins where
+    the last one ends. The delay is the time from entry to entry beyond the first
+    link's free-flow time. Only the first observation of each visit is compared."""
+    bucket = minute_bucket("time")
+    entries = run_heads(vehicle_obs(spark, root, "link"), VEHICLE, ORDER, bucket, "link")
+    moves = with_neighbor(entries, VEHICLE, ORDER, bucket, ["link", "time"], "previous", "from_").where("from_exists")
+    links = tables.road_links(spark, root)
+    left = links.select(F.col("link_id").alias("from_link"), F.col("to_node").alias("junction"), "signal_group", (F.col("length") / F.col("free_flow_speed")).alias("free"))
+    entered = links.select(F.col("link_id").alias("link"), F.col("from_node").alias("junction"))
+    crossings = moves.join(broadcast_if_small(left), "from_link").join(broadcast_if_small(entered), ["link", "junction"])
+    delay = F.timestamp_diff("SECOND", F.col("from_time"), F.col("time")) - F.col("free")
+    return crossings.groupBy("junction", "signal_group").agg(
+        F.count(F.lit(1)).alias("crossings"), F.sum(delay).alias("total_delay"), F.avg(delay).alias("avg_delay")
+    )
+
+
 def vehicle_state_at_ticks(spark: SparkSession, root: str, step: int = STATE_STEP_SECONDS) -> DataFrame:
     """Carry-forward state of each vehicle every ``step`` seconds from its first
     to its last observation.

@@ -35,6 +35,9 @@ SIM_LOG = T.StructType(
     ]
 )
 
+# Trajectory logs of many simulator runs.
+RUN_LOG = T.StructType([T.StructField("run", T.LongType()), *SIM_LOG.fields])
+
 # Captured message topic, as a stream source delivers it.
 FEED_RECORDS = T.StructType(
     [
@@ -63,6 +66,16 @@ RAW_POSITIONS = T.StructType(
     ]
 )
 
+# Raw rows stored by ingest also know how their message arrived.
+STORED_RAW = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        *RAW_POSITIONS.fields,
+    ]
+)
+
 # Stored per-batch link statistics.
 LINK_STATS = T.StructType(
     [
@@ -97,6 +110,7 @@ INGESTED_ROW = T.StructType(
 TABLE_SCHEMAS = {
     "road_links": ROAD_LINKS,
     "sim_log": SIM_LOG,
+    "run_log": RUN_LOG,
     "feed_records": FEED_RECORDS,
     "raw_positions": RAW_POSITIONS,
     "link_stats": LINK_STATS,

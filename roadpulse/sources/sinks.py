@@ -62,11 +62,11 @@ def write_raw(
     **options,
 ) -> None:
     """Store decoded telemetry rows; ``zone`` re-expresses times in a fixed zone
-    (no shift by default). Source ``partition``/``offset`` are kept when present.
+    (no shift by default). Source ``timestamp``/``partition``/``offset`` are kept when present.
 
     With ``by_day`` (file formats) rows are partitioned by ``run_day``, the date
     of ``time``, so time-range readers prune whole days at the file listing."""
-    keep = [c for c in ("partition", "offset") if c in rows.columns] + list(RAW_COLUMNS)
+    keep = [c for c in ("timestamp", "partition", "offset") if c in rows.columns] + list(RAW_COLUMNS)
     out = with_seq(rows).withColumn("time", shift_zone("time", zone)).select(*keep)
     parts: tuple[str, ...] = ()
     if by_day and path is not None:

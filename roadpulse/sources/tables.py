@@ -39,6 +39,10 @@ def sim_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sim_log")
 
 
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "run_log")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-record work at least one partition per core.
 

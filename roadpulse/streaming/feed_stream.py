@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse import schemas
 from roadpulse.functions.messages import KIND_DATA, KIND_MARKER, decode_payload
-from roadpulse.functions.timefmt import minute_of
+from roadpulse.functions.timefmt import minute_of, wall_clock
 from roadpulse.plans.ingest import ORDER_COLS, RAW_COLUMNS, link_stats_of, order_key
 from roadpulse.sources import storage
 from roadpulse.sources.sinks import with_seq
@@ -138,7 +138,7 @@ class FeedIngest:
                     F.lit(epoch["partition"]).cast("int").alias("partition"),
                     F.lit(epoch["offset"]).cast("bigint").alias("offset"),
                 )
-                gate = (order_key() > marker_key) & (F.col("time") >= F.lit(epoch["time"]).cast("timestamp_ntz"))
+                gate = (order_key() > marker_key) & (F.col("time") >= wall_clock(epoch["time"]))
                 kept = decoded.where((F.col("kind") == KIND_DATA) & gate)
             for name, output in self.outputs.items():
                 output(kept if name != "feed_monitor" else decoded, batch_id, epoch or {}, self.out_dir)
@@ -200,7 +200,7 @@ def raw_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> Non
 def link_stats_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> None:
     if not epoch:
         return
-    stats = link_stats_of(kept, F.lit(epoch["time"]).cast("timestamp_ntz"))
+    stats = link_stats_of(kept, wall_clock(epoch["time"]))
     write_batch(stats, out_dir, "link_stats", batch_id)
 
 

@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 
-TABLES = ("road_links", "sim_log", "feed_records", "raw_positions", "link_stats")
+TABLES = ("road_links", "sim_log", "run_log", "feed_records", "raw_positions", "link_stats")
 
 
 def _norm(v):

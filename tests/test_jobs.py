@@ -16,7 +16,7 @@ def test_run_ingest_writes_epoch_first_and_is_idempotent(spark, data_root, scrat
     assert first == again
     assert first["first_marker"] == 1
     assert sum(first.values()) == records.count()
-    stored = spark.read.parquet(f"{scratch}/raw").drop("batch_id", "run_day", "seq")
+    stored = spark.read.parquet(f"{scratch}/raw").drop("batch_id", "run_day", "seq", "timestamp")
     assert_same_rows(stored.toPandas(), ingest.ingest_feed(spark, root).toPandas())
     rejects = spark.read.parquet(f"{scratch}/quarantine")
     assert rejects.count() == ingest.feed_rejects(spark, root).count()

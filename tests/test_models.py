@@ -1,23 +1,43 @@
 """Held-out accuracy of the learned models."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.plans import models
 
 
-def test_speed_forecast_beats_training_mean(spark, data_root):
-    root = f"{data_root}/sf0.01"
-    pred = models.link_speed_forecast(spark, root).toPandas()
-    assert len(pred) > 0 and np.isfinite(pred.predicted_speed).all()
-    model_mae = np.abs(pred.predicted_speed - pred.observed_speed).mean()
-    mean_mae = np.abs(pred.observed_speed.mean() - pred.observed_speed).mean()
-    assert model_mae < mean_mae
+@pytest.fixture
+def one_day(spark, data_root, scratch):
+    """A copy of the tables that holds the first run day only."""
+    for name in ("raw_positions", "road_links", "sim_log"):
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        if name == "raw_positions":
+            table = table.where(F.to_date("time") == "2025-03-03")
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
 
 
-def test_travel_time_model_is_finite_and_informative(spark, data_root):
-    root = f"{data_root}/sf0.01"
-    pred = models.travel_time_model(spark, root).toPandas()
-    assert len(pred) > 0 and np.isfinite(pred.predicted_seconds).all()
-    model_mae = np.abs(pred.predicted_seconds - pred.observed_seconds).mean()
-    mean_mae = np.abs(pred.observed_seconds.mean() - pred.observed_seconds).mean()
-    assert model_mae < 1.5 * mean_mae
+def test_speed_forecast_beats_last_value_and_looks_ahead(spark, data_root):
+    pred = models.link_speed_forecast(spark, f"{data_root}/sf0.01").toPandas()
+    assert np.isfinite(pred.predicted_speed).all()
+    assert pred.target_minute.max() > pred.as_of_minute.max()
+    known = pred.dropna(subset=["observed_speed"])
+    error = (known.predicted_speed - known.observed_speed).abs().mean()
+    assert error < 0.95 * (known.last_speed - known.observed_speed).abs().mean()
+
+
+def test_travel_times_beat_a_constant(spark, data_root):
+    pred = models.travel_time_model(spark, f"{data_root}/sf0.01").toPandas()
+    assert np.isfinite(pred.predicted_seconds).all()
+    error = (pred.predicted_seconds - pred.observed_seconds).abs().mean()
+    assert error < 0.6 * (pred.observed_seconds.median() - pred.observed_seconds).abs().mean()
+
+
+def test_one_day_repeats_what_is_known(spark, one_day):
+    pred = models.link_speed_forecast(spark, one_day).toPandas()
+    assert len(pred) and (pred.predicted_speed == pred.last_speed).all()
+    accuracy = models.forecast_accuracy(spark, one_day).toPandas()
+    assert len(accuracy) and accuracy.model_error.isna().all() and accuracy.baseline_error.notna().all()
+    times = models.travel_time_model(spark, one_day).toPandas()
+    assert len(times) and (times.predicted_seconds == times.free_flow_seconds).all()
