@@ -52,7 +52,6 @@ def shortest_paths(
     edges: DataFrame,
     group_cols: Sequence[str] = (),
     origins: DataFrame | None = None,
-    max_rounds: int | None = None,
     hops_per_round: int = HOPS_PER_ROUND,
 ) -> DataFrame:
     """Minimum total weight from every origin to every reachable node.
@@ -77,8 +76,6 @@ def shortest_paths(
     rounds = 0
     while fresh_rows > 0:
         rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            break
         # Extend the frontier by up to ``hops_per_round`` edges in one plan (each
         # step fans out by a node's out-degree), then fold once.
         step = state.where("fresh").select(*g, "origin", "node", "dist")

@@ -44,11 +44,11 @@ def decode_feed(records: DataFrame) -> DataFrame:
 
 
 def _marker_candidates(records: DataFrame) -> DataFrame:
-    # A marker's name is the JSON string "null"; records without those letters
+    # A marker's name is the JSON string "null"; records without it, quotes included
     # (or a JSON escape that could spell them) cannot be markers and are not
     # parsed when looking for the epoch.
     text = F.col("value").cast("string")
-    maybe = text.contains("null") | text.contains("\\u")
+    maybe = text.contains('"null"') | text.contains("\\u")
     return decode_feed(records.where(maybe)).where(F.col("kind") == KIND_MARKER)
 
 
@@ -182,16 +182,17 @@ def feed_offset_audit(spark: SparkSession, root: str) -> DataFrame:
     regressions (a record stamped earlier than its offset predecessor)."""
     from roadpulse.operators.ordering import with_predecessor
 
-    records = tables.feed_records(spark, root)
-    decoded = decode_feed(records)
-    with_prev = with_predecessor(decoded.select("partition", "offset", "timestamp", "value", "kind"), ["partition"], "offset", ["timestamp"])
+    decoded = decode_feed(tables.feed_records(spark, root))
+    empty = F.coalesce(F.length("value"), F.lit(0)) == 0
+    flags = decoded.select("partition", "offset", "timestamp", empty.alias("empty"), (F.col("kind") == KIND_MARKER).alias("marker"))
+    with_prev = with_predecessor(flags, ["partition"], "offset", ["timestamp"])
     return with_prev.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         (F.max("offset") - F.min("offset") + 1 - F.count_distinct("offset")).alias("missing_offsets"),
-        F.count_if(F.col("value").isNull() | (F.length("value") == 0)).alias("null_values"),
-        F.count_if(F.col("kind") == KIND_MARKER).alias("markers"),
+        F.count_if("empty").alias("null_values"),
+        F.count_if("marker").alias("markers"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
         F.count_if(F.col("timestamp") < F.col("prev_timestamp")).alias("regressions"),
@@ -248,16 +249,17 @@ def feed_arrival_lag(spark: SparkSession, root: str, late_seconds: int = 60) ->
 
 def replay_feed_by_tick(spark: SparkSession, root: str) -> DataFrame:
     """Valid records numbered into replay batches: the first marker alone in
-    batch 0, then one batch per distinct record time in ascending order."""
+    batch 0, then one batch per distinct record time in ascending order. Times are
+    numbered within each day and moved on by the number of earlier ones."""
+    from roadpulse.operators.sequences import with_running_count
+
     records = tables.feed_records(spark, root)
     marker = first_marker(records)
     decoded = decode_feed(records).where(F.col("valid"))
     is_first = F.coalesce(order_key() == F.struct(*[marker.getField(c).alias(c) for c in ORDER_COLS]), F.lit(False))
     decoded = decoded.withColumn("_first", is_first)
     times = decoded.where(~F.col("_first")).select("time").distinct()
-    from pyspark.sql import Window
-
-    numbered = times.withColumn("_batch", F.dense_rank().over(Window.orderBy("time")).cast("bigint"))
+    numbered = with_running_count(times.withColumn("_new", F.lit(True)), [], ["time"], F.to_date("time"), "_new", "_batch").drop("_new")
     out = decoded.join(numbered, "time", "left")
     batch = F.when(F.col("_first"), F.lit(0).cast("bigint")).otherwise(F.col("_batch"))
     return out.select("partition", "offset", batch.alias("batch"), "time", F.col("text").alias("value"))

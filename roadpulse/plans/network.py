@@ -14,6 +14,7 @@ from roadpulse.operators.graph import all_pairs, shortest_paths
 from roadpulse.operators.observations import observations, with_run_day
 from roadpulse.operators.sequences import change_points, minute_bucket
 from roadpulse.sources import tables
+from roadpulse.sources.storage import materialize, scratch_dir
 
 
 def free_flow_shortest_times(spark: SparkSession, root: str) -> DataFrame:
@@ -71,14 +72,16 @@ def observed_shortest_times(spark: SparkSession, root: str) -> DataFrame:
 def gap_fill_of(obs: DataFrame, links: DataFrame) -> DataFrame:
     """Per vehicle ``(run_day, name)``: consecutive distinct observed links that
     are not adjacent in the network (unknown links ignored), their number and
-    the summed length of the shortest directed path between them."""
+    the summed length of the shortest directed path between them. Paths are searched
+    only from nodes at which a gap begins."""
     moves = change_points(obs, ["run_day", "name"], ["time", "seq"], minute_bucket("time"), "link", "from_")
     pairs = moves.select("run_day", "name", F.col("from_link").alias("link"), F.col("link").alias("next_link"))
     ends = links.select(F.col("link_id").alias("link"), F.col("to_node").alias("a_to"))
     starts = links.select(F.col("link_id").alias("next_link"), F.col("from_node").alias("b_from"))
     gaps = pairs.join(ends, "link").join(starts, "next_link").where(F.col("a_to") != F.col("b_from"))
     edges = links.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"), F.col("length").alias("w"))
-    dist = all_pairs(edges).select(F.col("origin").alias("a_to"), F.col("node").alias("b_from"), F.col("dist"))
+    gaps = materialize(gaps.select("run_day", "name", "a_to", "b_from"), scratch_dir(obs.sparkSession, "route_gaps"))
+    dist = all_pairs(edges, origins=gaps.select(F.col("a_to").alias("origin"))).select(F.col("origin").alias("a_to"), F.col("node").alias("b_from"), F.col("dist"))
     filled = gaps.join(dist, ["a_to", "b_from"], "left")
     return filled.groupBy("run_day", "name").agg(
         F.count(F.lit(1)).alias("gaps"),
