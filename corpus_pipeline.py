@@ -22,16 +22,25 @@ from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.sources.storage import materialize, scratch_dir
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like those labelled as good. Null and empty texts stay."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    judged = judge_quality(docs, labels.where("quality = 1").select("doc_id"), out="_judged")
-    return judged.where("_judged.kept").drop("_judged")
+    judged = judge_quality(docs, labels.where("quality = 1").select("doc_id"), out=(name := _unused(docs, "judged")))
+    return judged.where(F.col(name)["kept"]).drop(name)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that occur earlier; those made of such lines only go."""
-    left = remove_repeated_lines(docs, removed_col="_removed").where("_removed = 0 or text != ''").drop("_removed")
+    left = remove_repeated_lines(docs, removed_col=(name := _unused(docs, "removed")))
+    left = left.where((F.col(name) == 0) | (F.col("text") != "")).drop(name)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -43,7 +52,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document once, and documents of small sources up to one and a half times."""
-    return mix_sources(docs, out="_mix").drop("_mix")
+    return mix_sources(docs, out=(name := _unused(docs, "mix"))).drop(name)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,11 +31,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     A null id counts as larger than all others; rows that repeat an id and its text
     are one document, which keeps its lines in each of them.
     """
-    text = F.col(f"`{text_col}`")
-    keys = [F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit((1 << 63) - 1)).alias("_id"), F.xxhash64(text).alias("_text")]
+    # The row as it came travels in one column, so its names never clash.
+    row = F.col("row")
+    text = row[text_col]
+    keyed = docs.select(F.struct("*").alias("row"))
+    keys = [F.coalesce(row[id_col].cast("long"), F.lit((1 << 63) - 1)).alias("_id"), F.xxhash64(text).alias("_text")]
     full = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
     words = F.size(F.split(F.trim("line"), r"\s+"))
-    lines = docs.where(text.isNotNull()).select(*keys, F.posexplode(full).alias("at", "line"))
+    lines = keyed.where(text.isNotNull()).select(*keys, F.posexplode(full).alias("at", "line"))
     runs = lines.select("_id", "_text", "at", F.xxhash64("line").alias("name"), words.alias("words")).dropDuplicates(["_id", "_text", "at"])
 
     found, size = None, 1
@@ -54,6 +57,6 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     gone = found.groupBy("_id", "_text").agg(F.collect_set("at").alias("_gone"))
     left = F.array_join(F.filter(full, lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    out = docs.withColumns({"_id": keys[0], "_text": keys[1]}).join(gone, ["_id", "_text"], "left")
-    columns = [F.when(F.col("_gone").isNull(), text).otherwise(left).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != removed_col]
+    out = keyed.select("row", *keys).join(gone, ["_id", "_text"], "left")
+    columns = [(F.when(F.col("_gone").isNull(), text).otherwise(left) if c == text_col else row[c]).alias(c) for c in docs.columns if c != removed_col]
     return out.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias(removed_col))

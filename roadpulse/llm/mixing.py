@@ -67,10 +67,12 @@ def mix_sources(
     sources are one source. Null and empty texts count one token. All other columns
     are returned as they came; rows that repeat an id stay together.
     """
-    source = F.col(f"`{source_col}`")
-    tokens = F.coalesce(F.regexp_count(F.col(f"`{text_col}`"), F.lit(r"\S+")), F.lit(0)) + 1
-    place = F.xxhash64(F.col(f"`{id_col}`"))
-    keyed = docs.drop(out).withColumns({"_source": F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("")), "_place": place, "_block": F.pmod(place, F.lit(BLOCKS))})
+    # The row as it came travels in one column, so its names never clash.
+    row = F.col("row")
+    tokens = F.coalesce(F.regexp_count(row[text_col], F.lit(r"\S+")), F.lit(0)) + 1
+    source = F.coalesce(F.concat(F.lit("="), row[source_col].cast("string")), F.lit(""))
+    place = F.xxhash64(row[id_col])
+    keyed = docs.select(F.struct("*").alias("row")).select("row", source.alias("_source"), place.alias("_place"), F.pmod(place, F.lit(BLOCKS)).alias("_block"))
     blocks = keyed.select("_source", "_block", tokens.alias("tokens")).groupBy("_source", "_block").agg(F.sum("tokens").alias("tokens")).checkpoint()
     sizes = blocks.groupBy("_source").agg(F.sum("tokens").alias("tokens")).checkpoint()
     power = exponent(sizes, repeat_limit, entropy)
@@ -96,4 +98,4 @@ def mix_sources(
     uses = F.col("_passes") + F.coalesce(more, F.lit(False)).cast("int")
     used = keyed.join(rules, "_source").withColumn("_pass", F.explode(F.filter(F.sequence(F.lit(0).cast("long"), uses), lambda i: i < uses)))
     mix = F.struct(F.col("_pass").cast("int").alias("pass"), F.xxhash64("_block", "_pass").alias("block_place"), F.xxhash64("_place", "_pass").alias("place"))
-    return used.withColumn(out, mix).select(*[F.col(f"`{c}`") for c in docs.columns if c != out], out)
+    return used.select(*[row[c].alias(c) for c in docs.columns if c != out], mix.alias(out))

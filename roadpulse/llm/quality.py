@@ -195,12 +195,15 @@ def judge_quality(
     text, lang = F.col(f"`{text_col}`"), F.col(f"`{lang_col}`")
     ids = broadcast_if_small(trusted.select(F.col(f"`{trusted.columns[0]}`").alias("id")).distinct())
     known = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), lang.alias("lang")).where("text is not null").join(ids, "id", "left_semi")
-    score = perplexity(model := train(known.select("text")), text)
+    model = train(known.select("text"))
     scored = known.select("lang", perplexity(model, F.col("text")).alias("p")).checkpoint()
     limit = F.percentile_approx("p", quantile, 10000) * slack
     overall = scored.agg(limit).first()[0]
-    limits = scored.where("lang is not null").groupBy("lang").agg(limit.alias("limit")).select(F.col("lang").alias("_of"), F.col("limit").alias("_limit")).checkpoint()
-    judged = docs.drop(out).withColumn("_p", score).join(broadcast_if_small(limits), lang == F.col("_of"), "left")
-    limit = F.coalesce("_limit", F.lit(overall), F.lit(float("inf")))
-    kept = F.coalesce(F.length(text) == 0, F.lit(True)) | (F.col("_p") <= limit)
-    return judged.withColumn(out, F.struct(F.col("_p").alias("perplexity"), limit.alias("threshold"), kept.alias("kept"))).drop("_p", "_of", "_limit")
+    limits = scored.where("lang is not null").groupBy("lang").agg(limit.alias("limit")).checkpoint()
+    # The row as it came travels in one column, so its names never clash.
+    row = F.col("row")
+    judged = docs.select(F.struct("*").alias("row"), lang.alias("lang"), perplexity(model, text).alias("p")).join(broadcast_if_small(limits), "lang", "left")
+    limit = F.coalesce("limit", F.lit(overall), F.lit(float("inf")))
+    kept = F.coalesce(F.length(row[text_col]) == 0, F.lit(True)) | (F.col("p") <= limit)
+    verdict = F.struct(F.col("p").alias("perplexity"), limit.alias("threshold"), kept.alias("kept"))
+    return judged.select(*[row[c].alias(c) for c in docs.columns if c != out], verdict.alias(out))
