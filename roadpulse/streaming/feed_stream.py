@@ -214,7 +214,13 @@ def link_minute_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str
 
 
 def first_delivery_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> None:
+    """First delivery of each payload that earlier batches have not stored. A copy
+    that arrives later but was sent earlier is stored too and wins when read."""
     part = kept.groupBy("value").agg(F.min(F.struct(order_key().alias("key"), "name", "time", "link")).alias("first"))
+    if batch_id:
+        stored = read_output(kept.sparkSession, out_dir, "first_delivery").where(F.col("batch_id") < batch_id)
+        known = stored.groupBy("value").agg(F.min("first.key").alias("known"))
+        part = part.join(known, "value", "left").where(F.col("known").isNull() | (F.col("first.key") < F.col("known")))
     write_batch(part.select("value", "first"), out_dir, "first_delivery", batch_id)
 
 
@@ -275,12 +281,6 @@ def session_output(gap_seconds: int) -> Output:
     return output
 
 
-ALL_OUTPUTS: dict[str, Output] = {
-    "raw": raw_output,
-    "link_stats": link_stats_output,
-}
-
-
 def outputs_for(names: Iterable[str], gap_seconds: int = 60) -> dict[str, Output]:
     table = {
         "raw": raw_output,

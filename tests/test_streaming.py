@@ -88,6 +88,12 @@ def test_dedup_keeps_first_delivery(spark, streamed):
     assert_same_rows(jobs.merged_first_deliveries(spark, out).toPandas(), expected.toPandas())
 
 
+def test_first_deliveries_are_stored_once_after_restart(spark, streamed):
+    _, out, _ = streamed
+    stored = spark.read.parquet(f"{out}/first_delivery")
+    assert stored.count() == stored.select("value").distinct().count() > 0
+
+
 def test_latest_state(spark, streamed):
     root, out, _ = streamed
     kept = _kept(spark, root).where(F.col("name").isNotNull())
