@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
+from roadpulse.sources.storage import materialize, scratch_dir
 
 TREES, LEVELS, LEAF = 4, 32, 1000
 SHARES = [0.2, 0.35, 0.5, 0.65, 0.8]
@@ -45,18 +46,23 @@ def _leaves(vectors: DataFrame, margin: float) -> DataFrame:
     """``(id, node)``: the leaves that hold each vector."""
     rows = vectors.select("id", "label", "v").mapInArrow(_project, "id long, label long, width int, tree int, places array<float>")
     rows = rows.select("id", F.xxhash64("label", "width", "tree").alias("node"), "places").checkpoint()
+    done, work = rows.select("id", "node").limit(0), scratch_dir(vectors.sparkSession, "trees")
     for level in range(LEVELS):
         place = F.col("places")[level]
         nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.percentile_approx(place, SHARES, 1000).alias("q")).where(F.col("n") > LEAF)
         # Of three places for the cut, the one with the fewest vectors around it.
         cuts = F.array(*[F.struct((F.col("q")[i + 1] - F.col("q")[i - 1]).alias("gap"), F.col("q")[i].alias("cut")) for i in (1, 2, 3)])
-        nodes = nodes.select("node", F.array_max(cuts).alias("best")).where(F.col("best.gap") > 2 * margin).select("node", "best.cut").checkpoint()
-        if nodes.isEmpty():
+        nodes = nodes.select("node", F.array_max(cuts).alias("best")).select("node", F.when(F.col("best.gap") > 2 * margin, F.col("best.cut")).alias("cut"))
+        # Read from a file, the cuts have a known size. Estimates of a join multiply,
+        # so they would otherwise double their digits at every level.
+        nodes = materialize(nodes, f"{work}/{level}")
+        if nodes.where("cut is not null").isEmpty():
             break
         sides = F.filter(F.array(F.when(place <= F.col("cut") + margin, 0), F.when(place > F.col("cut") - margin, 1)), lambda x: x.isNotNull())
-        split = rows.join(nodes, "node", "left").withColumn("side", F.explode(F.when(F.col("cut").isNull(), F.array(F.lit(-1))).otherwise(sides)))
+        done = done.unionByName(rows.join(nodes, "node", "left_anti").select("id", "node").checkpoint())
+        split = rows.join(nodes, "node").withColumn("side", F.explode(F.when(F.col("cut").isNull(), F.array(F.lit(-1))).otherwise(sides)))
         rows = split.select("id", F.when(F.col("side") < 0, F.col("node")).otherwise(F.xxhash64("node", "side")).alias("node"), "places").checkpoint()
-    return rows.select("id", "node")
+    return done.unionByName(rows.select("id", "node"))
 
 
 def _compare(least: float):
@@ -103,9 +109,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str
     # Equal vectors are compared once and counted with their number.
     single = known.groupBy("label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
 
-    # Half the usual distance of a pair at the limit, along a random direction: such
-    # a pair parts in about one tree of ten, and closer pairs hardly ever.
-    margin = float(np.sqrt(2 - 2 * cosine)) / 2
+    # The usual distance of a pair at the limit, along a random direction: to part at
+    # a cut, a pair must lie twice as far apart, with the cut in the middle.
+    margin = float(np.sqrt(2 - 2 * cosine))
     leaves = _leaves(single, margin).checkpoint()
     parts = leaves.groupBy("node").agg(F.ceil(F.count("*") / (2 * LEAF)).cast("int").alias("parts"))
     held = leaves.groupBy("id").agg(F.collect_set("node").alias("nodes"))
