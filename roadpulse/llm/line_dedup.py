@@ -1,12 +1,12 @@
 """Removal of runs of lines that already occur earlier in the corpus.
 
 Line hashes are the letters of one long sequence, and suffixes of that sequence are
-named by prefix doubling: the name of a run of 2k lines is made from the names of
-its two halves. Suffixes of equal name are an interval of the suffix array with
-that common prefix; its first place is the copy that stays. Only runs that repeat
-are doubled, and only until they hold ``MIN_WORDS`` words: a longer repeated run is
-made of shorter ones that repeat as well, so its lines are found already, and
-overlapping finds join to the maximal run.
+named by their first lines: the name of a run of k + 1 lines is made from the names
+of the two runs of k lines in it. Suffixes of equal name are an interval of the suffix
+array with that common prefix; its first place is the copy that stays. Only runs that
+repeat are made longer, and only while one of the two is short of ``MIN_WORDS`` words:
+if both have them, their lines are found already. Every longer repeated run is made of
+such runs, and overlapping finds join to it.
 
 All steps are DataFrame expressions. Groupings take minima, which combine before
 the shuffle, and joins on a very frequent line are split by adaptive execution.
@@ -21,9 +21,8 @@ MIN_WORDS = 4
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, removed_col: str = "n_removed") -> DataFrame:
-    """Delete every line of a run of 1, 2, 4 .. lines with ``min_words`` words or
-    more that also starts earlier: in a document with a smaller id, or further up in
-    the same document.
+    """Delete every line of a run of lines with ``min_words`` words or more that also
+    starts earlier: in a document with a smaller id, or further up in the same document.
 
     Returns the rows of ``docs`` with the text replaced and the number of deleted
     lines in ``removed_col``. Blank lines separate nothing and are never counted;
@@ -39,21 +38,21 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     full = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
     words = F.size(F.split(F.trim("line"), r"\s+"))
     lines = keyed.where(text.isNotNull()).select(*keys, F.posexplode(full).alias("at", "line"))
-    runs = lines.select("_id", "_text", "at", F.xxhash64("line").alias("name"), words.alias("words")).dropDuplicates(["_id", "_text", "at"])
+    runs = lines.select("_id", "_text", "at", F.xxhash64("line").alias("name"), words.alias("words"), words.alias("last")).dropDuplicates(["_id", "_text", "at"])
 
     found, size = None, 1
     while True:
         place = F.struct("_id", "_text", "at")
         named = runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-        runs = runs.join(named, "name").select("_id", "_text", "at", "name", "words", (F.col("first") < place).alias("later")).checkpoint()
+        runs = runs.join(named, "name").select("_id", "_text", "at", "name", "words", "last", (F.col("first") < place).alias("later")).checkpoint()
         later = runs.where(F.col("later") & (F.col("words") >= min_words)).select("_id", "_text", F.explode(F.sequence("at", F.col("at") + size - 1)).alias("at"))
         found = later if found is None else found.unionByName(later)
         if size >= min_words:
             break
-        half = runs.select("_id", "_text", (F.col("at") - size).alias("at"), F.col("name").alias("next"), F.col("words").alias("more"))
-        both = runs.join(half, ["_id", "_text", "at"]).where(F.least("words", "more") < min_words)
-        runs = both.select("_id", "_text", "at", F.xxhash64("name", "next").alias("name"), (F.col("words") + F.col("more")).alias("words"))
-        size *= 2
+        after = runs.select("_id", "_text", (F.col("at") - 1).alias("at"), F.col("name").alias("next"), F.col("words").alias("more"), F.col("last").alias("end"))
+        both = runs.join(after, ["_id", "_text", "at"]).where(F.least("words", "more") < min_words)
+        runs = both.select("_id", "_text", "at", F.xxhash64("name", "next").alias("name"), (F.col("words") + F.col("end")).alias("words"), F.col("end").alias("last"))
+        size += 1
 
     gone = found.groupBy("_id", "_text").agg(F.collect_set("at").alias("_gone"))
     left = F.array_join(F.filter(full, lambda _, i: ~F.array_contains("_gone", i)), "\n")

@@ -61,6 +61,25 @@ def test_later_copies_of_lines_go(spark):
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "new", 3: "x", 4: None, 5: "p q\nr s", 6: "last"}
 
 
+def test_lines_of_repeated_runs_of_any_length_go(spark):
+    draw = np.random.default_rng(2)
+    kinds = ["home", "about", "site map", "a line of text", "one more such line"]
+    texts = [["home", "about", kinds[3], kinds[4]]] * 2 + [["x", "home", "site map", "y"], ["home", "site map", "about"], ["home", "site map", "about"]]
+    texts += [[kinds[k] if k < 5 else f"own{i}" for k in draw.integers(0, 7, 6)] for i in range(30)]
+    seen, expected = set(), {}
+    for i, lines in enumerate(texts):
+        gone = set()
+        for at in range(len(lines)):
+            for end in range(at + 1, len(lines) + 1):
+                run = tuple(lines[at:end])
+                if run in seen and len(" ".join(run).split()) >= 4:
+                    gone.update(range(at, end))
+                seen.add(run)
+        expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    table = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(table).collect()} == expected
+
+
 def test_mixing_uses_every_document_and_respects_the_limit(docs):
     rows = mix_sources(docs, repeat_limit=1.5).select("doc_id", "mix.pass").collect()
     assert {r.doc_id for r in rows} == set(range(12)) and len(set(rows)) == len(rows)
