@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.embedding_dedup import near_duplicate_vectors
 from roadpulse.llm.exact_topk import top_inner_products
+from roadpulse.llm.language_id import predict_language
+from roadpulse.llm.lexical_search import rank_documents
 from roadpulse.llm.line_dedup import remove_repeated_lines
+from roadpulse.llm.merkle import merkle_manifest, row_digest
 from roadpulse.llm.minhash import near_duplicates
 from roadpulse.llm.mixing import mix_sources
 from roadpulse.llm.packing import pack_sequences
@@ -89,3 +92,28 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every use of every document in a mix of sources with tempered weights."""
     return mix_sources(_table(spark, folder, "documents")).select("doc_id", "source", "mix.*")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest and proof of every document in a tree per language, and whether the proof
+    still holds where a length was tampered with: in documents whose id has a CRC-32
+    that 7 divides, one is added to ``n_chars``."""
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    n_chars = F.col("n_chars").cast("long")
+    digest = lambda n: row_digest("doc_id", "source", "lang", n, "text")
+    found = merkle_manifest(_table(spark, folder, "documents"), digest(n_chars), F.when(chosen, digest(n_chars + 1)).otherwise(digest(n_chars)))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them: those whose id
+    has a CRC-32 that 5 doesn't divide. The others are held out, to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, folder, "documents")
+    found = predict_language(docs.select("doc_id", "text"), docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
