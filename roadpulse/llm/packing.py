@@ -30,6 +30,8 @@ CACHED_WORDS = 400_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Where a space between white space joins its neighbours, words can't be encoded alone.
 JOINED = re.compile(r"\s (?:\s|\Z)")
+# Runs this long are beyond the depth or speed of the fast encoder.
+LONG_RUN = re.compile(r"\s{2000}|\S{2000}")
 SCHEMA = "id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -58,15 +60,19 @@ def _encoder(vocabulary: bytes, ranks: bytes):
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     fast = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
     ids = lambda found: struct.pack(f"<{len(found)}I", *found)
-    words = _Words(lambda text: ids(fast.encode_ordinary(text)))
+
+    def direct(text: str) -> bytes:
+        return ids(whole.encode(text, add_special_tokens=False).ids if LONG_RUN.search(text) else fast.encode_ordinary(text))
+
+    words = _Words(direct)
 
     def encode(text: str) -> bytes:
         if any(s in text for s in special):
             return ids(whole.encode(text, add_special_tokens=False).ids)
         if JOINED.search(text):
-            return ids(fast.encode_ordinary(text))
+            return direct(text)
         first, *rest = text.split(" ")
-        return ids(fast.encode_ordinary(first)) + b"".join(map(words.__getitem__, rest))
+        return direct(first) + b"".join(map(words.__getitem__, rest))
 
     return encode
 

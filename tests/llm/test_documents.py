@@ -123,3 +123,15 @@ def test_empty_tables(empty):
     folder = os.environ["TOKENIZER_DIR"]
     for result in (remove_repeated_passages(empty), near_duplicates(empty), remove_repeated_lines(empty), mix_sources(empty), pack_sequences(empty, folder), find_secrets(empty)):
         assert result.collect() == []
+
+
+@pytest.mark.parametrize("run", [" ", "\n", "a", "é "])
+def test_very_long_runs_are_packed(spark, run):
+    """A text of two million equal characters, between two words."""
+    from tokenizers import Tokenizer
+
+    text = f"begin {run * (2_000_000 // len(run))} end"
+    pieces = pack_sequences(spark.createDataFrame([(1, text)], "doc_id long, text string"), os.environ["TOKENIZER_DIR"])
+    ids = b"".join(bytes(r.tokens) for r in sorted(pieces.collect(), key=lambda r: r.start))
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert np.frombuffer(ids, "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
