@@ -77,7 +77,11 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     Added columns: ``text``, ``is_json``, ``name``, ``origin``, ``destination``,
     ``time_text``, ``time`` (timestamp_ntz), ``link``, ``position``, ``spacing``,
     ``speed``, ``valid`` and ``kind`` (marker, data or invalid).
+
+    An object that repeats a key is valid JSON, and its last value counts. Spark's
+    parser takes it only if the session allows repeated keys, so this is set here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     with_obj = df.withColumn("text", payload_text(value_col)).withColumn("_obj", parse_object("text"))
     # The fields are produced by a generator over a one-element array. Filters
     # on decoded columns (kind, time, ...) then stop above the generator instead

@@ -1,11 +1,9 @@
 """Extremes with all ties, and top-k with ties at the cut.
 
-Both use ``rank()`` over a global ordering. Spark plans a filter on a rank as a
-``WindowGroupLimit`` on each map partition before the single-partition exchange,
-so only each partition's leading rows (ties included) travel, however many
-groups there are. The extreme and the rows compared to it come from one
-evaluation of the input, so floating-point ties are never lost to a recomputed
-aggregate.
+An extreme is found first, by partial aggregation, and the rows are filtered by it
+where they are: even if all of them tie, they stay spread over the tasks. Top-k uses
+``rank()`` over a global ordering, which Spark plans as a ``WindowGroupLimit`` on each
+map partition, so only each partition's leading rows travel.
 """
 
 from __future__ import annotations
@@ -28,10 +26,14 @@ def top_with_ties(df: DataFrame, col: str, kind: str = "max") -> DataFrame:
     """All rows whose ``col`` equals its maximum (or minimum).
 
     Nulls never beat a value; when every value is null all rows tie, as when
-    null is compared equal to null. Empty input gives empty output.
+    null is compared equal to null. Empty input gives empty output. ``col`` must have
+    the same values whenever it is computed, as whole numbers and ``exact_mean`` do;
+    for sums of floats take ``top_k_with_ties``.
     """
-    rank = F.rank().over(Window.orderBy(_order(col, kind)))
-    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    if kind not in ("max", "min"):
+        raise ValueError(f"kind must be 'max' or 'min', not {kind!r}")
+    extreme = df.agg((F.max if kind == "max" else F.min)(col)).scalar()
+    return df.where(F.col(col).eqNullSafe(extreme))
 
 
 def top_k_with_ties(df: DataFrame, col: str, k: int, kind: str = "max", rank_col: str = "rank") -> DataFrame:
@@ -49,19 +51,27 @@ def dense_rank_all(df: DataFrame, col: str, kind: str = "max", rank_col: str = "
     return df.withColumn(rank_col, rank.cast("bigint"))
 
 
-_MEAN_SCALE = float(1 << 40)
+# Exponents of 32-bit floats, cut into bands from these on. Most speeds lie in one of them.
+_BANDS = range(-173, 128, 39)
 
 
 def exact_mean(col: str | Column) -> Column:
     """Mean of a 32-bit float column, the same for equal means.
 
-    A value times 2^40 is a whole number (for values from 2^-17 to 2^22), so sums are
-    exact whatever their order, and the quotient is rounded once. Groups with the
-    same mean therefore tie, however many values each has.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    total = F.sum((c.cast("double") * _MEAN_SCALE).try_cast("bigint").cast("decimal(38,0)"))
-    return F.try_divide(total, F.count(c)).cast("double") / _MEAN_SCALE
+    Within a band of 39 exponents, a value times a power of two is a whole number of at
+    most 63 bits, so each band is summed exactly, whatever the order of the rows, and its
+    share of the mean is rounded once. Groups with the same mean within one band
+    therefore tie, however many values each has."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    n, size = F.count(c), F.abs(c)
+    finite = ~F.isnan(c) & (size < float("inf"))
+    # Values that are not finite decide the mean alone.
+    mean = F.when(n > 0, F.coalesce(F.sum(F.when(~finite, c)), F.lit(0.0)))
+    for low in _BANDS:
+        whole = F.when((size >= 2.0**low) & (size < 2.0 ** (low + 39)), (c * 2.0 ** (23 - low)).try_cast("bigint"))
+        share = F.try_divide(F.sum(whole.cast("decimal(38,0)")), n).cast("double") * 2.0 ** (low - 23)
+        mean = mean + F.coalesce(share, F.lit(0.0))
+    return mean
 
 
 # Offset that maps any 64-bit seq into 0 .. 2^64 - 1, below 10^20.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.operators.observations import observations, with_run_day
-from roadpulse.operators.ranking import time_seq_key, top_with_ties
+from roadpulse.operators.ranking import time_seq_key, top_k_with_ties
 from roadpulse.operators.sequences import minute_bucket, run_heads, with_neighbor, with_runs
 from roadpulse.plans.questions import DEFAULT_HI_T, DEFAULT_LO_T, in_time_range
 from roadpulse.sources import tables
@@ -214,4 +214,4 @@ def longest_routes_by_length(spark: SparkSession, root: str, lo=DEFAULT_LO_T, hi
     middle = F.when(F.coalesce(F.col("_unknown"), F.lit(0)) == 0, F.coalesce(F.col("_middle"), F.lit(0.0)))
     distance = F.when(F.col("_k") == 1, last_pos - first_pos).otherwise((F.col("_flen") - first_pos) + middle + last_pos)
     routes = v.select(*VEHICLE, distance.alias("distance")).where(F.col("distance").isNotNull())
-    return top_with_ties(routes, "distance", "max")
+    return top_k_with_ties(routes, "distance", 1).drop("rank")

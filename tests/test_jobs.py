@@ -1,8 +1,13 @@
 """Jobs that write: ingest, cleaning, merging, upserting, reporting, replay."""
 
+import math
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.functions.messages import decode_payload
 from roadpulse.plans import feed, ingest, questions, raw, stats
 from roadpulse.sources import storage, tables
 from tests.compare import assert_same_rows
@@ -125,3 +130,23 @@ def test_upserts_count_in_the_order_they_came(spark, scratch):
 def test_equal_means_tie_whatever_their_number_of_values(spark):
     rows = spark.range(1599).selectExpr("if(id = 0, 'A', 'B') link", "cast(13.37 as float) speed", "timestamp_ntz'2025-03-03 10:30:00' time")
     assert {r.link for r in questions.fastest(rows).collect()} == {"A", "B"}
+
+
+def test_means_of_any_finite_speed(spark):
+    """Huge, tiny and zero speeds count in full, and equal means tie."""
+    speeds = {"A": [1e7, 3.0], "B": [1e-13], "C": [3e38, 1.0], "D": [0.0, None], "E": [None], "F": [-2.5, 5e-45, 13.37], "G": [3e38, 1.0] * 3}
+    rows = [(k, v) for k, values in speeds.items() for v in values]
+    table = spark.createDataFrame(rows, "link string, speed float").withColumn("time", F.lit("2025-03-03 10:30:00").cast("timestamp_ntz"))
+    got = {r.link: r.avg_speed for r in questions.link_speeds(table).collect()}
+    for link, values in speeds.items():
+        known = [float(np.float32(v)) for v in values if v is not None]
+        assert got[link] == (pytest.approx(math.fsum(known) / len(known), rel=1e-15) if known else None), link
+    assert {r.link for r in questions.fastest(table).collect()} == {"C", "G"}
+
+
+def test_objects_with_repeated_keys_are_stored_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    rows = [('{"name": "1", "name": "2", "time": "03/03/2025 10:30:05"}',)]
+    decoded = decode_payload(plain.createDataFrame(rows, "value string").select(F.col("value").cast("binary"))).first()
+    assert (decoded.name, decoded.kind) == ("2", "data")
