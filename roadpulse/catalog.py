@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.plans import feed, ingest, models, network, questions, raw, simlog, stats, vehicles
+from roadpulse.plans import feed, ingest, models, network, questions, raw, simlog, situations, stats, summaries, vehicles
 from roadpulse.streaming import jobs as stream_jobs
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -96,4 +96,9 @@ REPORTS: dict[str, Report] = {
     "run_scorecard": simlog.run_scorecard,
     "ingest_batch_metrics": stream_jobs.ingest_batch_metrics,
     "forecast_accuracy": models.forecast_accuracy,
+    "traffic_jams": situations.traffic_jams,
+    "blocked_stops": situations.blocked_stops,
+    "braking_situations": situations.braking_situations,
+    "arrival_forecast": network.arrival_forecast,
+    "rolling_speed_percentiles": summaries.rolling_speed_percentiles,
 }

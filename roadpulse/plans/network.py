@@ -7,11 +7,12 @@ speeds come from the telemetry by partial aggregation per (run day, link).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import all_pairs, shortest_paths
-from roadpulse.operators.observations import observations, with_run_day
+from roadpulse.operators.joins import broadcast_if_small
+from roadpulse.operators.observations import observations, step_rows, with_run_day
 from roadpulse.operators.sequences import change_points, minute_bucket
 from roadpulse.sources import tables
 from roadpulse.sources.storage import materialize, scratch_dir
@@ -94,3 +95,39 @@ def route_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     consecutive observed links, by shortest network path."""
     obs = with_run_day(observations(tables.raw_positions(spark, root), ["name", "time", "link"]))
     return gap_fill_of(obs, tables.road_links(spark, root))
+
+
+def arrival_forecast(spark: SparkSession, root: str, every: int = 300) -> DataFrame:
+    """Expected and actual arrival of every vehicle on the road, every ``every`` seconds.
+
+    At each of these marks the network is weighted with the speeds since the one before,
+    and searched backwards from the destinations in use. Nothing after a mark enters its
+    forecast."""
+    links = tables.road_links(spark, root)
+    network = broadcast_if_small(links.select(F.col("link_id").alias("link"), "from_node", "to_node", "length", "free_flow_speed"))
+    log = tables.sim_log(spark, root)
+    steps = step_rows(log.select("name", "t", "link", "dest", "x", "v")).withColumn("mark", (F.ceil(F.col("t") / every) * every).cast("long"))
+    steps = materialize(steps.where("t > 0").join(network.select("link"), "link", "left_semi"), scratch_dir(spark, "arrival_steps"))
+    asked = steps.where(F.col("t") == F.col("mark")).drop("t", "v")
+
+    observed = steps.groupBy("mark", "link").agg(F.avg("v").alias("v"))
+    # One mark per ``every`` seconds of the run.
+    marks = F.explode(asked.agg(F.array_sort(F.collect_set("mark"))).scalar()).alias("mark")
+    speed = F.when(F.col("v") > 0, F.col("v")).otherwise(F.col("free_flow_speed"))
+    snapshot = network.select("*", marks).join(observed, ["mark", "link"], "left").withColumn("speed", speed)
+    snapshot = materialize(snapshot, scratch_dir(spark, "arrival_speeds"))
+    backwards = snapshot.select("mark", F.col("to_node").alias("src"), F.col("from_node").alias("dst"), (F.col("length") / F.col("speed")).alias("w"))
+    ways = shortest_paths(backwards, ["mark"], asked.select("mark", F.col("dest").alias("origin")).distinct())
+    ways = ways.select("mark", F.col("origin").alias("dest"), F.col("node").alias("to_node"), F.col("dist"))
+
+    # The next arrival after each mark, from the first one within each interval.
+    ends = log.where(F.col("link") == "trip_end").withColumn("mark", ((F.ceil(F.col("t") / every) - 1) * every).cast("long"))
+    ends = ends.groupBy("name", "mark").agg(F.min("t").alias("end_t")).withColumn("asked", F.lit(None).cast(asked.select(F.struct("*")).schema[0].dataType))
+    both = asked.select("name", "mark", F.lit(None).cast("long").alias("end_t"), F.struct("*").alias("asked")).unionByName(ends)
+    later = Window.partitionBy("name").orderBy(F.desc("mark")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = both.withColumn("end_t", F.min("end_t").over(later)).where("asked is not null").select("asked.*", "end_t")
+
+    rows = rows.join(broadcast_if_small(snapshot.select("mark", "link", "to_node", "length", "speed")), ["mark", "link"]).join(ways, ["mark", "dest", "to_node"], "left")
+    rest = F.when(F.col("dest") == F.col("to_node"), F.lit(0.0)).otherwise(F.col("dist"))
+    on_link = F.when(F.col("x").isNotNull(), F.greatest(F.col("length") - F.col("x"), F.lit(0.0))) / F.col("speed")
+    return rows.select("mark", "name", "link", (on_link + rest).alias("eta_seconds"), (F.col("end_t") - F.col("mark")).alias("actual_seconds"))

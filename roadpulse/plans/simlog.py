@@ -141,40 +141,55 @@ def vehicle_link_sequence(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("changes", (F.size("links") - 1).cast("int"))
 
 
-def stopped_intervals(spark: SparkSession, root: str) -> DataFrame:
+def stops_of(steps: DataFrame, vehicle: list[str], last: str | None = None) -> DataFrame:
     """Periods of standing still: maximal runs of consecutive steps (each 5 s
-    after the previous step row) with speed exactly 0."""
-    steps = _steps(spark, root).select("name", "t", "link", "v")
+    after the previous step row) with speed exactly 0. ``last`` names a column whose
+    value at the end of the stop is added as ``last_<column>``."""
     bucket = step_bucket("t")
-    prev = with_neighbor(steps, ["name"], ["t"], bucket, ["t", "v"], "previous", "_p_")
+    prev = with_neighbor(steps, vehicle, ["t"], bucket, ["t", "v"], "previous", "_p_")
     stopped = F.col("v") == 0
     continues = F.coalesce(F.col("_p_v") == 0, F.lit(False)) & (F.col("t") - F.col("_p_t") == DEFAULT_STEP)
     flagged = prev.withColumn("_starts", F.coalesce(stopped & ~F.coalesce(continues, F.lit(False)), F.lit(False)))
-    numbered = with_running_count(flagged, ["name"], ["t"], bucket, "_starts", "_stop")
+    numbered = with_running_count(flagged, vehicle, ["t"], bucket, "_starts", "_stop")
     return (
         numbered.where(F.coalesce(stopped, F.lit(False)))
-        .groupBy("name", "_stop")
+        .groupBy(*vehicle, "_stop")
         .agg(
             F.min("t").alias("start_t"),
             F.max("t").alias("end_t"),
             F.count(F.lit(1)).alias("steps"),
             F.min_by("link", "t").alias("link"),
+            *([F.max_by(last, "t").alias(f"last_{last}")] if last else []),
         )
-        .select("name", "start_t", "end_t", "steps", "link")
+        .drop("_stop")
     )
 
 
-def link_queue_spillback(spark: SparkSession, root: str) -> DataFrame:
-    """Minutes in which a link's queue fills the link and blocks the junction before
-    it, in the single log (``run`` is null) and in every run of the run logs."""
+def stopped_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Every vehicle's stops in the trajectory log."""
+    return stops_of(_steps(spark, root).select("name", "t", "link", "v"), ["name"])
+
+
+def all_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The single log (``run`` is null) and the logs of all runs."""
     single = tables.sim_log(spark, root).withColumn("run", F.lit(None).cast("bigint"))
-    logs = single.unionByName(tables.run_log(spark, root)).where(F.col("t") % DEFAULT_STEP == 0)
+    return single.unionByName(tables.run_log(spark, root))
+
+
+def full_links(spark: SparkSession, root: str) -> DataFrame:
+    """Steps at which a link's queue fills the link, with its vehicles and room."""
+    logs = all_runs(spark, root).where(F.col("t") % DEFAULT_STEP == 0)
     steps = logs.select("run", "name", "t", "link", "dn", "v").distinct().where(F.col("v") < QUEUE_SPEED)
     queues = steps.groupBy("run", "link", "t").agg(F.sum("dn").alias("queued"))
     room = F.round(F.col("length") * F.col("jam_density") * F.col("lanes"), 6)
     network = tables.road_links(spark, root).select(F.col("link_id").alias("link"), "from_node", room.alias("room"))
-    full = queues.join(broadcast_if_small(network), "link").where((F.col("queued") > 0) & (F.col("queued") >= F.col("room")))
-    return full.groupBy("run", "link", F.floor(F.col("t") / 60).alias("minute"), "from_node", "room").agg(
+    return queues.join(broadcast_if_small(network), "link").where((F.col("queued") > 0) & (F.col("queued") >= F.col("room")))
+
+
+def link_queue_spillback(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes in which a link's queue fills the link and blocks the junction before
+    it, in the single log (``run`` is null) and in every run of the run logs."""
+    return full_links(spark, root).groupBy("run", "link", F.floor(F.col("t") / 60).alias("minute"), "from_node", "room").agg(
         F.count(F.lit(1)).alias("full_steps"), F.max("queued").alias("max_queued")
     ).select("run", "link", "minute", "from_node", "full_steps", "max_queued", "room")
 
