@@ -1,176 +1,200 @@
-"""Text quality by the perplexity of a character model trained on trusted text.
+"""Text quality by the perplexity of a byte model trained on trusted text.
 
-The model is an interpolated modified Kneser-Ney n-gram model of order ``ORDER``
-over ``SYMBOLS`` character classes, counted over every trusted document. Counts and
-continuation counts are sharded by n-gram; discounts, interpolation weights and
-probabilities come from joins of these tables. With a fixed alphabet the finished
-model has at most ``SYMBOLS ** ORDER`` entries, so it can be sent to all tasks, and
-scoring reads each document once without a shuffle.
+The model is an interpolated modified Kneser-Ney n-gram model over UTF-8 bytes, counted
+over every trusted document. ``ORDER`` bytes fit into one number, so no two n-grams are
+mixed up, whatever the script. Its tables grow with the text and are never gathered:
 
-A document is rejected if its perplexity lies above the threshold of its language:
-the ``quantile`` of the trusted documents in that language, and some way further.
+* Documents are dealt into blocks of text, and the distinct n-grams of each block are
+  taken, which are far fewer than its characters.
+* Trained counts and wanted n-grams meet in shards. A shard holds all n-grams whose last
+  byte follows the same two bytes, and so all shorter contexts that smoothing needs.
+* Each block gets the costs of its n-grams back and sums them up for its documents.
+
+Only totals reach the driver: the counts of pairs of bytes and how many n-grams are rare.
+
+A document is rejected if its perplexity lies above the threshold of its language: the
+``quantile`` of trusted documents in that language, and some way further. One in
+``HELD_OUT`` trusted documents sets the thresholds and doesn't teach, as a model finds
+text that it has seen too easy.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
-from functools import lru_cache
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from roadpulse.llm.words import batches, utf8
 from roadpulse.operators.joins import broadcast_if_small
+from roadpulse.sources.storage import materialize, scratch_dir
+
+ORDER = 6
+# A text is scored as if this many bytes of average text belonged to it, as the
+# perplexity of a few words says little.
+PRIOR_BYTES = 50
+HELD_OUT = 5
+BLOCK_BYTES = 16_000_000
+_START = b"\n" * (ORDER - 1)
+_U64 = np.uint64
+_SLOTS = 21
+
+
+def _last(grams: np.ndarray, k: int) -> np.ndarray:
+    return grams & _U64((1 << 8 * k) - 1)
+
 
-ORDER, SYMBOLS, BITS = 4, 64, 6
-# A text is scored as if this many characters of average text belonged to it, as
-# the perplexity of a few words says little.
-PRIOR_CHARS = 50
-RUN_CHARS = 8_000_000
-
-
-@lru_cache(maxsize=1)
-def _classes() -> np.ndarray:
-    """Class of each character below U+10000; the last entry is for all others."""
-    marks = {" ": 1, "\n": 2, "\t": 3, ".": 4, ",": 5, ";": 6, ":": 6, "!": 7, "?": 7, "'": 8, '"': 8, "-": 9, "(": 10, ")": 10}
-
-    def of(c: str) -> int:
-        if "a" <= c <= "z":
-            return 16 + ord(c) - ord("a")
-        if c in marks:
-            return marks[c]
-        if c.isdigit():
-            return 11
-        if c.isupper():
-            return 12
-        if c.isalpha():
-            return 42 + ord(c) * 7 % 21
-        return 13 if c.isspace() else 14 if ord(c) < 128 else 15
-
-    return np.array([of(chr(i)) for i in range(1 << 16)] + [63], dtype=np.int32)
-
-
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character, as a number, and each text's length.
-    Every text begins as if after line feeds."""
-    lead = "\n" * (ORDER - 1)
-    whole = np.frombuffer("".join(lead + t for t in texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    classes = _classes()[np.minimum(whole, 1 << 16)]
-    grams = classes.copy()
+def byte_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each byte, as a number, and each text's length. Every
+    text begins as if after line feeds."""
+    data = np.frombuffer(b"".join(_START + t for t in texts), dtype=np.uint8).astype(_U64)
+    grams = data.copy()
     for back in range(1, ORDER):
-        grams[back:] |= classes[:-back] << (BITS * back)
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    own = np.ones(len(whole), dtype=bool)
-    begins = np.concatenate([[0], np.cumsum(sizes + ORDER - 1)])[:-1]
-    for k in range(ORDER - 1):
-        own[begins + k] = False
+        grams[back:] |= data[:-back] << _U64(8 * back)
+    sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    own = np.ones(len(data), dtype=bool)
+    begins = np.cumsum(sizes + ORDER - 1) - sizes - ORDER + 1
+    own[(begins[:, None] + np.arange(ORDER - 1)).ravel()] = False
     return grams[own], sizes
 
 
-def _count(batches):
-    """Counts of the n-grams in one task, a table for every few million characters."""
-    waiting, size = [], 0
-
-    def table():
-        found = np.bincount(np.concatenate(waiting), minlength=1)
-        at = np.flatnonzero(found)
-        return pa.RecordBatch.from_arrays([pa.array(at.astype(np.int64)), pa.array(found[at].astype(np.int64))], names=["gram", "n"])
-
-    for batch in batches:
-        texts = [t or "" for t in batch.column(0).to_pylist()]
-        for begin in range(0, len(texts), 200):
-            grams, _ = _grams(texts[begin : begin + 200])
-            waiting.append(grams)
-            size += len(grams)
-            if size >= RUN_CHARS:
-                yield table()
-                waiting, size = [], 0
-    if size:
-        yield table()
-
-
-def _discounts(counts: DataFrame) -> Column:
-    """Discount of a count by the modified Kneser-Ney rule."""
-    n = counts.agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
-    n1, n2, n3, n4 = (max(1, x) for x in n)
+def _count(rows):
+    """Counts of the n-grams in one task, a table for every megabyte or long text."""
+    for batch in rows:
+        texts = utf8(batch.column(0))
+        for begin, end in batches(texts):
+            grams, n = np.unique(byte_grams(texts[begin:end])[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
+
+
+def order_counts(grams: np.ndarray, n: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sorted n-grams of each order from 3 with their counts: below the highest order,
+    the number of different bytes before them."""
+    at = np.argsort(grams)
+    tables = {ORDER: (grams[at], n[at])}
+    for k in range(ORDER - 1, 2, -1):
+        tables[k] = np.unique(_last(tables[k + 1][0], k), return_counts=True)
+    return tables
+
+
+def rare(n: np.ndarray) -> list[int]:
+    """How many counts are 1, 2, 3 and 4."""
+    return [int((n == k).sum()) for k in (1, 2, 3, 4)]
+
+
+def discounts(rare_counts: list[int]) -> np.ndarray:
+    """Discounts of the counts 0, 1, 2 and more by the modified Kneser-Ney rule."""
+    n1, n2, n3, n4 = (max(1, x) for x in rare_counts)
     y = n1 / (n1 + 2 * n2)
-    one, two, more = (min(max(d, 0.1), 0.95 * k) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))
-    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-
-
-@dataclass
-class Model:
-    """For each order from 1: n-grams and their probabilities, contexts and the
-    weight of the lower order after them. ``mean`` is the bits per character of the
-    text it was trained on."""
-
-    orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-    mean: float
-    name: str = field(default_factory=lambda: uuid.uuid4().hex)
-
-
-def train(texts: DataFrame) -> Model:
-    """Model of a table with one text column. Without any text all characters are
-    equally likely."""
-    counts = texts.mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    tables = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        # Below the highest order, a count is the number of different characters before.
-        counts = counts.groupBy((F.col("gram") % SYMBOLS**order).alias("gram")).agg(F.count("*").alias("n"))
-        tables.append(counts.checkpoint())
-    lower = texts.sparkSession.range(SYMBOLS).select(F.col("id").alias("gram"), F.lit(1 / SYMBOLS).alias("p"))
-    model = []
-    for order, counts in enumerate(reversed(tables), start=1):
-        cut = counts.withColumn("context", F.floor(F.col("gram") / SYMBOLS)).withColumn("cut", _discounts(counts))
-        contexts = cut.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("weight")).checkpoint()
-        below = lower.select(F.col("gram").alias("shorter"), F.col("p").alias("p_below"))
-        joined = cut.join(contexts, "context").withColumn("shorter", F.col("gram") % SYMBOLS ** max(1, order - 1)).join(below, "shorter")
-        lower = joined.select("gram", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("weight") * F.col("p_below")).alias("p")).checkpoint()
-        grams, weights = lower.toPandas(), contexts.select("context", "weight").toPandas()
-        model.append((grams.gram.to_numpy(np.int32), grams.p.to_numpy(np.float32), weights.context.to_numpy(np.int32), weights.weight.to_numpy(np.float32)))
-    mean = tables[0].join(lower, "gram").agg(F.sum(-F.log2("p") * F.col("n")) / F.sum("n")).first()[0]
-    return Model(model, float(BITS if mean is None else mean))
-
-
-def bits_table(model: Model) -> np.ndarray:
-    """Bits that each n-gram's last character costs, seen or not."""
-    p = np.full((1, SYMBOLS), 1 / SYMBOLS, dtype=np.float32)
-    for order, (grams, known, contexts, weights) in enumerate(model.orders, start=1):
-        if order > 1:
-            p = np.tile(p, (SYMBOLS, 1))
-        weight = np.ones(len(p), dtype=np.float32)
-        weight[contexts] = weights
-        p *= weight[:, None]
-        p.ravel()[grams] = known
-    return -np.log2(np.maximum(p, np.float32(1e-9), out=p), out=p).ravel()
-
-
-# The table of the model in use, kept by the worker for its next batch.
-_tables: dict[str, np.ndarray] = {}
-
-
-def perplexity(model: Model, text: Column) -> Column:
-    """Perplexity per character; null and empty texts have that of average text."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        if shared.value.name not in _tables:
-            _tables.clear()
-            _tables[shared.value.name] = bits_table(shared.value)
-        bits, out = _tables[shared.value.name], [np.empty(0)]
-        data = [t or "" for t in texts]
-        for begin in range(0, len(data), 100):
-            grams, sizes = _grams(data[begin : begin + 100])
-            total = np.concatenate([[0], np.cumsum(bits[grams], dtype=np.float64)])
-            ends = np.cumsum(sizes)
-            out.append((total[ends] - total[ends - sizes] + shared.value.mean * PRIOR_CHARS) / (sizes + PRIOR_CHARS))
-        return pd.Series(np.exp2(np.concatenate(out)))
-
-    return score(text)
+    cuts = ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))
+    return np.array([0.0] + [min(max(cut, 0.1), 0.95 * k) for k, cut in cuts])
+
+
+def pair_model(pairs: np.ndarray) -> np.ndarray:
+    """Probability of each byte after each other one, from how many different bytes came
+    before each pair (256 x 256)."""
+    p = np.full(256, 1 / 256)
+    for n in ((pairs > 0).sum(axis=0), pairs):
+        cut = discounts(rare(n))[np.minimum(n, 3)]
+        total = n.sum(axis=-1, keepdims=True)
+        p = np.where(total > 0, (n - cut + cut.sum(axis=-1, keepdims=True) * p) / np.maximum(total, 1), p)
+    return p
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def probabilities(tables: dict[int, tuple[np.ndarray, np.ndarray]], cuts: dict[int, np.ndarray], pairs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Probability of the last byte of each wanted n-gram after the bytes before it."""
+    p = pairs.ravel()[_last(wanted, 2).astype(np.int64)]
+    for k in range(3, ORDER + 1):
+        grams, n = tables[k]
+        if len(grams):
+            cut = cuts[k][np.minimum(n, 3)]
+            contexts, of = np.unique(grams >> _U64(8), return_inverse=True)
+            total = np.bincount(of, weights=n)
+            at, seen = _find(grams, _last(wanted, k))
+            context, known = _find(contexts, _last(wanted, k) >> _U64(8))
+            p = p * np.where(known, (np.bincount(of, weights=cut) / total)[context], 1) + np.where(seen, (n - cut)[at] / total[of[at]], 0)
+    return p
+
+
+def _numbers(column) -> np.ndarray:
+    return column.to_numpy().astype(np.int64, copy=False).view(_U64)
+
+
+def _costs(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``gram, cost``: bits of every wanted n-gram under the model of the counts."""
+    # At most 65,536 pairs of bytes.
+    triples = counts.select(F.col("gram").bitwiseAND(0xFFFFFF).alias("gram")).distinct()
+    pairs = np.zeros(1 << 16, dtype=np.int64)
+    for pair, n in triples.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).count().collect():
+        pairs[pair] = n
+    model = pair_model(pairs.reshape(256, 256))
+    shard = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+
+    def rare_counts(group: pa.Table) -> pa.Table:
+        tables = order_counts(_numbers(group["gram"]), group["n"].to_numpy())
+        return pa.table({"k": pa.array(list(tables), pa.int32()), "rare": pa.array([rare(n) for _, n in tables.values()], pa.list_(pa.int64()))})
+
+    found = counts.groupBy(shard).applyInArrow(rare_counts, "k int, rare array<long>")
+    totals = found.groupBy("k").agg(F.array(*[F.sum(F.col("rare")[i]) for i in range(4)]).alias("rare")).collect()
+    cuts = {k: discounts(total) for k, total in totals}
+
+    def cost(known: pa.Table, asked: pa.Table) -> pa.Table:
+        tables, grams = order_counts(_numbers(known["gram"]), known["n"].to_numpy()), _numbers(asked["gram"])
+        return pa.table({"gram": asked["gram"], "cost": pa.array(-np.log2(probabilities(tables, cuts, model, grams)).astype(np.float32))})
+
+    return counts.groupBy(shard).cogroup(wanted.groupBy(shard)).applyInArrow(cost, "gram long, cost float")
+
+
+def _sum_costs(texts: list[bytes], keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Bits of each text, from the sorted n-grams of its block and their costs."""
+    # Most n-grams are found in a table of slots; those that share a slot are searched for.
+    slot = lambda grams: (grams * _U64(0x9E3779B97F4A7C15)) >> _U64(64 - _SLOTS)
+    table = np.zeros(1 << _SLOTS, dtype=np.int32)
+    table[slot(keys)] = np.arange(len(keys))
+    out = []
+    for begin, end in batches(texts):
+        grams, sizes = byte_grams(texts[begin:end])
+        if not len(grams):
+            out.append(np.zeros(len(sizes)))
+            continue
+        at = table[slot(grams)]
+        missed = np.flatnonzero(keys[at] != grams)
+        at[missed] = np.searchsorted(keys, grams[missed])
+        total, ends = np.concatenate([[0], np.cumsum(costs[at], dtype=np.float64)]), np.cumsum(sizes)
+        out.append(total[ends] - total[ends - sizes])
+    return np.concatenate(out or [np.zeros(0)])
+
+
+def score_texts(rows: DataFrame, counts: DataFrame, text_col: str) -> DataFrame:
+    """``rows`` with the bits of each text under the model of ``counts``, and its bytes.
+
+    ``rows`` has the input row in a struct ``row`` and a ``block`` for each."""
+    text_of = lambda table: utf8(pc.struct_field(table["row"].combine_chunks(), [text_col]))
+
+    def distinct_grams(block: pa.Table) -> pa.Table:
+        texts = text_of(block)
+        found = [np.unique(byte_grams(texts[begin:end])[0]) for begin, end in batches(texts)]
+        grams = np.unique(np.concatenate(found or [np.zeros(0, _U64)])).view(np.int64)
+        return pa.table({"block": pa.array(np.full(len(grams), block["block"][0].as_py())), "gram": pa.array(grams)})
+
+    def score(block: pa.Table, priced: pa.Table) -> pa.Table:
+        keys, texts = _numbers(priced["gram"]), text_of(block)
+        at = np.argsort(keys)
+        bits = _sum_costs(texts, keys[at], priced["cost"].to_numpy()[at])
+        return block.append_column("bits", pa.array(bits)).append_column("size", pa.array([len(t) for t in texts], pa.int64()))
+
+    # The rows are shuffled once: both steps read the same exchange.
+    asked = rows.groupBy("block").applyInArrow(distinct_grams, "block long, gram long").repartition("gram")
+    priced = asked.join(_costs(counts, asked.select("gram").distinct()), "gram")
+    out = T.StructType([*rows.schema.fields, T.StructField("bits", T.DoubleType()), T.StructField("size", T.LongType())])
+    return rows.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(score, out)
 
 
 def judge_quality(
@@ -182,28 +206,43 @@ def judge_quality(
     text_col: str = "text",
     lang_col: str = "lang",
     out: str = "quality",
+    held_out: int = HELD_OUT,
 ) -> DataFrame:
-    """``docs`` with a column ``out``: perplexity, threshold and whether it is kept.
+    """``docs`` with a column ``out``: perplexity per byte, threshold and whether it is kept.
 
     The model is trained on the documents whose ids stand in the first column of
-    ``trusted``. The threshold of a language is the ``quantile`` of its trusted
-    documents times ``slack``; a null language, or one without trusted text, takes
+    ``trusted``, but for one in ``held_out``. The threshold of a language is the
+    ``quantile`` of its held-out trusted documents (of all, if there are none) times
+    ``slack``; a null language, or one without trusted text, takes
     that of all trusted documents. Without any trusted text everything is kept, and
-    null and empty texts always are. All other columns and all rows are returned
+    null and empty texts always are. A very long text is read a megabyte at a time.
+    An empty table gives no rows. All other columns and all rows are returned
     as they came; a column named ``out`` is replaced.
     """
-    text, lang = F.col(f"`{text_col}`"), F.col(f"`{lang_col}`")
-    ids = broadcast_if_small(trusted.select(F.col(f"`{trusted.columns[0]}`").alias("id")).distinct())
-    known = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), lang.alias("lang")).where("text is not null").join(ids, "id", "left_semi")
-    model = train(known.select("text"))
-    scored = known.select("lang", perplexity(model, F.col("text")).alias("p")).checkpoint()
-    limit = F.percentile_approx("p", quantile, 10000) * slack
-    overall = scored.agg(limit).first()[0]
-    limits = scored.where("lang is not null").groupBy("lang").agg(limit.alias("limit")).checkpoint()
+    row, text = F.col("row"), F.col(f"`{text_col}`")
+    ids = trusted.select(F.col(f"`{trusted.columns[0]}`").alias("id")).where("id is not null").distinct()
+    ids = broadcast_if_small(ids.withColumn("teaches", F.pmod(F.xxhash64(F.col("id")), F.lit(held_out)) != 0))
+    known = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).where("text != ''").join(ids.where("teaches"), "id", "left_semi")
+    counts = known.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = materialize(counts, f"{scratch_dir(docs.sparkSession, 'quality')}/counts")
+
+    blocks = max(1, -(-(docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES))
     # The row as it came travels in one column, so its names never clash.
-    row = F.col("row")
-    judged = docs.select(F.struct("*").alias("row"), lang.alias("lang"), perplexity(model, text).alias("p")).join(broadcast_if_small(limits), "lang", "left")
-    limit = F.coalesce("limit", F.lit(overall), F.lit(float("inf")))
-    kept = F.coalesce(F.length(row[text_col]) == 0, F.lit(True)) | (F.col("p") <= limit)
-    verdict = F.struct(F.col("p").alias("perplexity"), limit.alias("threshold"), kept.alias("kept"))
+    dealt = docs.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(F.col(f"`{id_col}`"), text), F.lit(blocks)).alias("block"), F.col(f"`{id_col}`").alias("id"))
+    dealt = dealt.join(ids, "id", "left").select("row", "block", "teaches")
+    scored = score_texts(dealt, counts, text_col)
+    usual = scored.where("teaches").agg(F.sum("bits") / F.sum("size")).scalar()
+    bits = (F.col("bits") + F.coalesce(usual, F.lit(8.0)) * PRIOR_BYTES) / (F.col("size") + PRIOR_BYTES)
+    judged = scored.select("row", "teaches", F.pow(F.lit(2.0), bits).alias("p"))
+
+    # One threshold for each language, and one for all, in a map with one entry each.
+    usual_limit = lambda p: F.percentile_approx(p, quantile, 10000)
+    limit = F.coalesce(usual_limit(F.when(~F.col("teaches"), F.col("p"))), usual_limit("p")) * slack
+    good = judged.where(F.col("teaches").isNotNull() & row[text_col].isNotNull())
+    limits = good.rollup(row[lang_col].alias("lang")).agg(limit.alias("limit"), F.grouping_id().alias("all"))
+    limits = limits.where("all = 1 or lang is not null").agg(F.map_from_entries(F.collect_list(F.struct(F.concat("all", F.lit(":"), F.coalesce("lang", F.lit(""))), "limit")))).scalar()
+    of_lang = F.try_element_at(limits, F.concat(F.lit("0:"), row[lang_col].cast("string")))
+    threshold = F.coalesce(of_lang, F.try_element_at(limits, F.lit("1:")), F.lit(float("inf")))
+    kept = F.coalesce(F.length(row[text_col]) == 0, F.lit(True)) | (F.col("p") <= threshold)
+    verdict = F.struct(F.col("p").alias("perplexity"), threshold.alias("threshold"), kept.alias("kept"))
     return judged.select(*[row[c].alias(c) for c in docs.columns if c != out], verdict.alias(out))
