@@ -9,8 +9,11 @@ mixed up, whatever the script. Its tables grow with the text and are never gathe
 * Trained counts and wanted n-grams meet in shards. A shard holds all n-grams whose last
   byte follows the same two bytes, and so all shorter contexts that smoothing needs.
 * Each block gets the costs of its n-grams back and sums them up for its documents.
+* The ``COMMON`` most frequent n-grams are in nearly every block. Their costs are sent to
+  all tasks once, and blocks ask for the others only.
 
-Only totals reach the driver: the counts of pairs of bytes and how many n-grams are rare.
+Besides those, only totals reach the driver: the counts of pairs of bytes and how many
+n-grams are rare.
 
 A document is rejected if its perplexity lies above the threshold of its language: the
 ``quantile`` of trusted documents in that language, and some way further. One in
@@ -23,7 +26,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +34,13 @@ from roadpulse.llm.words import batches, utf8
 from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.sources.storage import materialize, scratch_dir
 
-ORDER = 6
+ORDER = 5
 # A text is scored as if this many bytes of average text belonged to it, as the
 # perplexity of a few words says little.
 PRIOR_BYTES = 50
 HELD_OUT = 5
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
+COMMON = 200_000
 _START = b"\n" * (ORDER - 1)
 _U64 = np.uint64
 _SLOTS = 21
@@ -127,29 +131,44 @@ def _numbers(column) -> np.ndarray:
     return column.to_numpy().astype(np.int64, copy=False).view(_U64)
 
 
-def _costs(counts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``gram, cost``: bits of every wanted n-gram under the model of the counts."""
+def _shard() -> Column:
+    return F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+
+
+def fit_totals(counts: DataFrame) -> tuple[dict[int, np.ndarray], np.ndarray, float]:
+    """What all shards share: discounts of each order, the model of pairs, and the mean
+    bits per byte of the counted text."""
     # At most 65,536 pairs of bytes.
     triples = counts.select(F.col("gram").bitwiseAND(0xFFFFFF).alias("gram")).distinct()
     pairs = np.zeros(1 << 16, dtype=np.int64)
     for pair, n in triples.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).count().collect():
         pairs[pair] = n
     model = pair_model(pairs.reshape(256, 256))
-    shard = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
 
     def rare_counts(group: pa.Table) -> pa.Table:
         tables = order_counts(_numbers(group["gram"]), group["n"].to_numpy())
         return pa.table({"k": pa.array(list(tables), pa.int32()), "rare": pa.array([rare(n) for _, n in tables.values()], pa.list_(pa.int64()))})
 
-    found = counts.groupBy(shard).applyInArrow(rare_counts, "k int, rare array<long>")
+    found = counts.groupBy(_shard()).applyInArrow(rare_counts, "k int, rare array<long>")
     totals = found.groupBy("k").agg(F.array(*[F.sum(F.col("rare")[i]) for i in range(4)]).alias("rare")).collect()
     cuts = {k: discounts(total) for k, total in totals}
 
+    def total_bits(group: pa.Table) -> pa.Table:
+        grams, n = _numbers(group["gram"]), group["n"].to_numpy()
+        return pa.table({"bits": [float(-np.log2(probabilities(order_counts(grams, n), cuts, model, grams)) @ n)], "n": [int(n.sum())]})
+
+    bits, n = counts.groupBy(_shard()).applyInArrow(total_bits, "bits double, n long").agg(F.sum("bits"), F.sum("n")).first()
+    return cuts, model, bits / n if n else 8.0
+
+
+def _costs(counts: DataFrame, wanted: DataFrame, cuts: dict[int, np.ndarray], model: np.ndarray) -> DataFrame:
+    """``gram, cost``: bits of every wanted n-gram under the model of the counts."""
+
     def cost(known: pa.Table, asked: pa.Table) -> pa.Table:
         tables, grams = order_counts(_numbers(known["gram"]), known["n"].to_numpy()), _numbers(asked["gram"])
         return pa.table({"gram": asked["gram"], "cost": pa.array(-np.log2(probabilities(tables, cuts, model, grams)).astype(np.float32))})
 
-    return counts.groupBy(shard).cogroup(wanted.groupBy(shard)).applyInArrow(cost, "gram long, cost float")
+    return counts.groupBy(_shard()).cogroup(wanted.groupBy(_shard())).applyInArrow(cost, "gram long, cost float")
 
 
 def _sum_costs(texts: list[bytes], keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -173,27 +192,36 @@ def _sum_costs(texts: list[bytes], keys: np.ndarray, costs: np.ndarray) -> np.nd
 
 
 def score_texts(rows: DataFrame, counts: DataFrame, text_col: str) -> DataFrame:
-    """``rows`` with the bits of each text under the model of ``counts``, and its bytes.
+    """``rows`` with the bits per byte of each text under the model of ``counts``.
 
     ``rows`` has the input row in a struct ``row`` and a ``block`` for each."""
+    cuts, model, usual = fit_totals(counts)
+    # A bounded table: 12 bytes for each of the most frequent n-grams.
+    frequent = counts.orderBy(F.desc("n"), "gram").limit(COMMON).select("gram")
+    frequent = _costs(counts, frequent, cuts, model).orderBy("gram").toArrow()
+    common = rows.sparkSession.sparkContext.broadcast((_numbers(frequent["gram"]), frequent["cost"].to_numpy()))
     text_of = lambda table: utf8(pc.struct_field(table["row"].combine_chunks(), [text_col]))
 
     def distinct_grams(block: pa.Table) -> pa.Table:
         texts = text_of(block)
         found = [np.unique(byte_grams(texts[begin:end])[0]) for begin, end in batches(texts)]
-        grams = np.unique(np.concatenate(found or [np.zeros(0, _U64)])).view(np.int64)
+        grams = np.unique(np.concatenate(found or [np.zeros(0, _U64)]))
+        if len(common.value[0]):
+            grams = grams[~_find(common.value[0], grams)[1]]
+        grams = grams.view(np.int64)
         return pa.table({"block": pa.array(np.full(len(grams), block["block"][0].as_py())), "gram": pa.array(grams)})
 
     def score(block: pa.Table, priced: pa.Table) -> pa.Table:
-        keys, texts = _numbers(priced["gram"]), text_of(block)
+        keys, texts = np.concatenate([common.value[0], _numbers(priced["gram"])]), text_of(block)
         at = np.argsort(keys)
-        bits = _sum_costs(texts, keys[at], priced["cost"].to_numpy()[at])
-        return block.append_column("bits", pa.array(bits)).append_column("size", pa.array([len(t) for t in texts], pa.int64()))
+        bits = _sum_costs(texts, keys[at], np.concatenate([common.value[1], priced["cost"].to_numpy()])[at])
+        sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        return block.append_column("bits", pa.array((bits + usual * PRIOR_BYTES) / (sizes + PRIOR_BYTES)))
 
     # The rows are shuffled once: both steps read the same exchange.
     asked = rows.groupBy("block").applyInArrow(distinct_grams, "block long, gram long").repartition("gram")
-    priced = asked.join(_costs(counts, asked.select("gram").distinct()), "gram")
-    out = T.StructType([*rows.schema.fields, T.StructField("bits", T.DoubleType()), T.StructField("size", T.LongType())])
+    priced = asked.join(_costs(counts, asked.select("gram").distinct(), cuts, model), "gram")
+    out = T.StructType([*rows.schema.fields, T.StructField("bits", T.DoubleType())])
     return rows.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(score, out)
 
 
@@ -231,9 +259,7 @@ def judge_quality(
     dealt = docs.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(F.col(f"`{id_col}`"), text), F.lit(blocks)).alias("block"), F.col(f"`{id_col}`").alias("id"))
     dealt = dealt.join(ids, "id", "left").select("row", "block", "teaches")
     scored = score_texts(dealt, counts, text_col)
-    usual = scored.where("teaches").agg(F.sum("bits") / F.sum("size")).scalar()
-    bits = (F.col("bits") + F.coalesce(usual, F.lit(8.0)) * PRIOR_BYTES) / (F.col("size") + PRIOR_BYTES)
-    judged = scored.select("row", "teaches", F.pow(F.lit(2.0), bits).alias("p"))
+    judged = scored.select("row", "teaches", F.pow(F.lit(2.0), F.col("bits")).alias("p"))
 
     # One threshold for each language, and one for all, in a map with one entry each.
     usual_limit = lambda p: F.percentile_approx(p, quantile, 10000)
