@@ -213,15 +213,39 @@ def link_minute_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str
     write_batch(part, out_dir, "link_minute", batch_id)
 
 
-def first_delivery_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> None:
-    """First delivery of each payload that earlier batches have not stored. A copy
-    that arrives later but was sent earlier is stored too and wins when read."""
-    part = kept.groupBy("value").agg(F.min(F.struct(order_key().alias("key"), "name", "time", "link")).alias("first"))
-    if batch_id:
-        stored = read_output(kept.sparkSession, out_dir, "first_delivery").where(F.col("batch_id") < batch_id)
-        known = stored.groupBy("value").agg(F.min("first.key").alias("known"))
-        part = part.join(known, "value", "left").where(F.col("known").isNull() | (F.col("first.key") < F.col("known")))
-    write_batch(part.select("value", "first"), out_dir, "first_delivery", batch_id)
+def kept_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> None:
+    """Kept messages with a digest of their payload, as the input of keyed state."""
+    rows = kept.select(*ORDER_COLS, F.sha2("value", 256).alias("payload"), "name", "time", "link")
+    write_batch(rows, out_dir, "kept", batch_id)
+
+
+KEPT_ROW = "timestamp timestamp, partition int, offset bigint, payload string, name string, time timestamp_ntz, link string"
+
+
+def store_first_deliveries(spark: SparkSession, out_dir: str) -> None:
+    """Append the first delivery of every payload among the messages kept so far, then stop.
+
+    A second checkpointed query reads the stored batches of ``kept_output``. Spark's state
+    store holds the first record of each payload, so a batch costs what it holds, however
+    many payloads came before, and a restart goes on with that state. A copy that arrives
+    later but was sent earlier is appended too and wins when read. Run it after the
+    ingest, or every now and then beside it."""
+    source = f"{out_dir.rstrip('/')}/kept"
+    if not storage.exists(spark, source):
+        return
+    # Keeps state on the executors' disks, with changes written to the checkpoint.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # All batches since the last run are read at once, so none is split.
+    kept = spark.readStream.schema(KEPT_ROW).option("recursiveFileLookup", "true").parquet(source)
+    # The time of the micro-batch tells whether the first record is one of this batch.
+    seen = kept.withColumn("seen", F.current_timestamp())
+    first = seen.groupBy("payload").agg(F.min(F.struct(*ORDER_COLS, "seen", "name", "time", "link")).alias("first"), F.max("seen").alias("last_seen"))
+
+    def append(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed.where(F.col("first.seen") == F.col("last_seen")).select("payload", "first"), out_dir, "first_delivery", batch_id)
+
+    query = first.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", f"{out_dir.rstrip('/')}/_first_delivery_state")
+    query.trigger(availableNow=True).start().awaitTermination()
 
 
 def _latest_per_name(df: DataFrame) -> DataFrame:
@@ -286,7 +310,7 @@ def outputs_for(names: Iterable[str], gap_seconds: int = 60) -> dict[str, Output
         "raw": raw_output,
         "link_stats": link_stats_output,
         "link_minute": link_minute_output,
-        "first_delivery": first_delivery_output,
+        "kept": kept_output,
         "latest_state": latest_state_output,
         "link_vehicles": link_vehicles_output,
         "feed_monitor": feed_monitor_output,

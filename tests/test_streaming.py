@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from roadpulse.plans import ingest
 from roadpulse.sources import tables
 from roadpulse.streaming import jobs
-from roadpulse.streaming.feed_stream import outputs_for, read_epoch, run_available
+from roadpulse.streaming.feed_stream import outputs_for, read_epoch, run_available, store_first_deliveries
 from tests.compare import assert_same_rows
 
-ALL = ["raw", "link_stats", "link_minute", "first_delivery", "latest_state", "link_vehicles", "feed_monitor", "sessions"]
+ALL = ["raw", "link_stats", "link_minute", "kept", "latest_state", "link_vehicles", "feed_monitor", "sessions"]
 
 
 def land_in_parts(spark, root, landing, parts):
@@ -36,10 +36,12 @@ def streamed(request, spark, data_root):
     for b in range(1, 4):
         staged_df.where(F.col("part") == b).drop("part").coalesce(1).write.parquet(f"{landing}/b{b}")
     run_available(spark, landing, out, outputs_for(ALL), max_files_per_trigger=1, options={"recursiveFileLookup": "true"})
+    store_first_deliveries(spark, out)
     first_epoch = read_epoch(spark, out)
     for b in range(4, 7):
         staged_df.where(F.col("part") == b).drop("part").coalesce(1).write.parquet(f"{landing}/b{b}")
     run_available(spark, landing, out, outputs_for(ALL), max_files_per_trigger=1, options={"recursiveFileLookup": "true"})
+    store_first_deliveries(spark, out)
     return root, out, first_epoch
 
 
@@ -91,7 +93,7 @@ def test_dedup_keeps_first_delivery(spark, streamed):
 def test_first_deliveries_are_stored_once_after_restart(spark, streamed):
     _, out, _ = streamed
     stored = spark.read.parquet(f"{out}/first_delivery")
-    assert stored.count() == stored.select("value").distinct().count() > 0
+    assert stored.count() == stored.select("payload").distinct().count() > 0
 
 
 def test_latest_state(spark, streamed):
