@@ -61,11 +61,19 @@ def test_later_copies_of_lines_go(spark):
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "new", 3: "x", 4: None, 5: "p q\nr s", 6: "last"}
 
 
+def test_white_space_around_lines_is_no_word(spark):
+    rows = [(1, "home\r\n\r\nabout\r\n"), (2, "home\r\n\r\nabout\r\n"), (3, "\ta b c"), (4, "\ta b c"), (5, "a b\tc d \r\nx"), (6, "\fa b\tc d\ny"), (7, "a" + " " * 1_000_000 + "b")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows) | {6: "y"}
+
+
 def test_lines_of_repeated_runs_of_any_length_go(spark):
     draw = np.random.default_rng(2)
     kinds = ["home", "about", "site map", "a line of text", "one more such line"]
     texts = [["home", "about", kinds[3], kinds[4]]] * 2 + [["x", "home", "site map", "y"], ["home", "site map", "about"], ["home", "site map", "about"]]
     texts += [[kinds[k] if k < 5 else f"own{i}" for k in draw.integers(0, 7, 6)] for i in range(30)]
+    lines = [f"w{k}" if k % 3 else f"w{k} and more" for k in range(60)]
+    texts += [lines] + [[f"top{n}", *lines[2 * n : 3 * n], f"end{n}"] for n in range(1, 21)]
     seen, expected = set(), {}
     for i, lines in enumerate(texts):
         gone = set()
