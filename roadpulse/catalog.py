@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.plans import feed, ingest, models, network, questions, raw, simlog, situations, stats, summaries, vehicles
+from roadpulse.plans import feed, ingest, models, network, planning, questions, raw, simlog, situations, stats, summaries, vehicles
 from roadpulse.streaming import jobs as stream_jobs
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -101,4 +101,8 @@ REPORTS: dict[str, Report] = {
     "braking_situations": situations.braking_situations,
     "arrival_forecast": network.arrival_forecast,
     "rolling_speed_percentiles": summaries.rolling_speed_percentiles,
+    "queue_bottlenecks": situations.queue_bottlenecks,
+    "link_incidents": situations.link_incidents,
+    "simulator_demand": planning.simulator_demand,
+    "signal_plan": planning.signal_plan,
 }

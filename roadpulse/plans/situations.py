@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.asof import join_last_before
+from roadpulse.operators.chains import chain_ends
 from roadpulse.operators.components import connected_components
 from roadpulse.operators.intervals import overlap_join
 from roadpulse.operators.joins import broadcast_if_small
-from roadpulse.operators.observations import DEFAULT_STEP, step_rows
+from roadpulse.operators.observations import DEFAULT_STEP, observations, step_rows
+from roadpulse.operators.ranking import exact_mean
 from roadpulse.operators.sequences import minute_bucket, next_run, step_bucket, with_neighbor, with_running_count, with_runs
 from roadpulse.plans.raw import congested_link_minutes
-from roadpulse.plans.simlog import all_runs, full_links, stops_of
+from roadpulse.plans.simlog import QUEUE_SPEED, all_runs, full_links, stops_of
 from roadpulse.plans.vehicles import accelerations_of, vehicle_obs
 from roadpulse.sources import tables
 from roadpulse.sources.storage import materialize, scratch_dir
@@ -115,3 +117,60 @@ def braking_situations(spark: SparkSession, root: str, threshold: float = -3.0)
     n = zero("n") - zero("own_n")
     mean = F.when(n > 0, (F.col("speeds") - zero("own_speeds")) / n)
     return full.select("seq", "link", "time", "state_time", (zero("vehicles") - F.col("own_n").isNotNull().cast("long")).alias("vehicles"), mean.alias("avg_speed"))
+
+
+def queue_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    """Waiting caused by each bottleneck, in the single log (``run`` is null) and in
+    every run: queues are followed through the full links ahead of them.
+
+    A queue is passed on if its foremost vehicle's next link is full at that time. Each
+    link points to one other link per time, so a queue is followed by doubling steps."""
+    folder = scratch_dir(spark, "queue_bottlenecks")
+    network = tables.road_links(spark, root).select(F.col("link_id").alias("link"))
+    steps = all_runs(spark, root).join(broadcast_if_small(network), "link", "left_semi")
+    steps = step_rows(steps, keys=("run", "name", "t")).select("run", "name", "t", "link", "dn", "x", "v")
+    steps = materialize(with_runs(steps, ["run", "name"], ["t"], step_bucket("t"), "link", "visit"), f"{folder}/steps")
+    visits = next_run(steps.select("run", "name", "visit", "link").distinct(), ["run", "name"], "visit", ["link"])
+
+    front = F.min(F.when(F.col("x").isNotNull(), F.struct((-F.col("x")).alias("x"), "name", "visit")))
+    queued = F.sum(F.when(F.col("v") < QUEUE_SPEED, F.col("dn")))
+    queues = steps.groupBy("run", "t", "link").agg(queued.alias("queued"), front.alias("front")).where("queued > 0").alias("q")
+    leads = [F.col("q.run").eqNullSafe(F.col("v.run")), F.col("q.front.name") == F.col("v.name"), F.col("q.front.visit") == F.col("v.visit")]
+    # A struct equals another if both have the null run.
+    place = lambda link: F.struct("q.run", "q.t", F.col(link).alias("link"))
+    queues = queues.join(visits.alias("v"), leads, "left").select(place("q.link").alias("id"), place("next_link").alias("next"), "queued")
+    queues = materialize(queues, f"{folder}/queues")
+
+    full = full_links(spark, root).select(F.struct("run", "t", "link").alias("next"))
+    passed = queues.select("id", "next").join(full, "next", "left_semi")
+    ends = chain_ends(passed, network.count())
+    traced = queues.join(ends, "id", "left").select("id", "queued", F.coalesce("end", "id").alias("end"))
+    seconds = F.col("queued") * DEFAULT_STEP
+    return traced.groupBy(F.col("end.run").alias("run"), F.col("end.link").alias("bottleneck")).agg(
+        F.sum(seconds).alias("wait_seconds"),
+        F.sum(F.when(F.col("id") == F.col("end"), seconds).otherwise(0)).alias("own_seconds"),
+        F.count_distinct("id.link").alias("links"),
+    )
+
+
+def link_incidents(spark: SparkSession, root: str, ratio: float = 0.5, min_samples: int = 3, min_days: int = 3) -> DataFrame:
+    """Mean speed of every link in every five minutes next to the median of its speeds at
+    that time of day on all other dates; an incident is slower than ``ratio`` of it.
+
+    Speeds are averaged first, so that a link and time of day has one value per date.
+    These few values are sorted once, and each date reads its median past itself."""
+    obs = observations(tables.raw_positions(spark, root), ["time", "name", "link", "speed"])
+    minute = F.date_trunc("minute", "time").cast("timestamp_ntz")
+    slot = minute - F.make_dt_interval(mins=F.minute("time") % 5)
+    speeds = obs.groupBy("link", slot.alias("slot")).agg(F.count("speed").alias("n"), exact_mean("speed").alias("speed")).where(F.col("n") >= min_samples)
+    clock = F.date_format("slot", "HH:mm")
+    days = speeds.groupBy("link", clock.alias("clock")).agg(F.array_sort(F.collect_list(F.struct("speed", "slot"))).alias("dates"))
+    others = F.size("dates") - 1
+
+    def median_without(day: Column, at: Column) -> Column:
+        nth = lambda k: F.get("dates", F.when(k < at, k).otherwise(k + 1).cast("int"))["speed"]
+        usual = (nth(F.floor((others - 1) / 2)) + nth(F.floor(others / 2))) / 2
+        return F.struct(day["slot"].alias("slot"), day["speed"].alias("avg_speed"), usual.alias("usual_speed"))
+
+    rows = days.where(others >= min_days).select("link", others.cast("long").alias("days"), F.inline(F.transform("dates", median_without)))
+    return rows.select("link", "slot", "avg_speed", "usual_speed", "days", (F.col("avg_speed") < ratio * F.col("usual_speed")).alias("incident"))
