@@ -95,6 +95,7 @@ REPORTS: dict[str, Report] = {
     "link_queue_spillback": simlog.link_queue_spillback,
     "run_scorecard": simlog.run_scorecard,
     "ingest_batch_metrics": stream_jobs.ingest_batch_metrics,
+    "stream_link_travel_times": stream_jobs.stream_link_travel_times,
     "forecast_accuracy": models.forecast_accuracy,
     "traffic_jams": situations.traffic_jams,
     "blocked_stops": situations.blocked_stops,

@@ -222,6 +222,17 @@ def kept_output(kept: DataFrame, batch_id: int, epoch: dict, out_dir: str) -> No
 KEPT_ROW = "timestamp timestamp, partition int, offset bigint, payload string, name string, time timestamp_ntz, link string"
 
 
+def read_kept(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The stored batches of ``kept_output`` as a stream for queries with keyed state, or
+    None before the first. All batches since the last run are read at once."""
+    source = f"{out_dir.rstrip('/')}/kept"
+    if not storage.exists(spark, source):
+        return None
+    # Keeps state on the executors' disks, with changes written to the checkpoint.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return spark.readStream.schema(KEPT_ROW).option("recursiveFileLookup", "true").parquet(source)
+
+
 def store_first_deliveries(spark: SparkSession, out_dir: str) -> None:
     """Append the first delivery of every payload among the messages kept so far, then stop.
 
@@ -230,13 +241,9 @@ def store_first_deliveries(spark: SparkSession, out_dir: str) -> None:
     many payloads came before, and a restart goes on with that state. A copy that arrives
     later but was sent earlier is appended too and wins when read. Run it after the
     ingest, or every now and then beside it."""
-    source = f"{out_dir.rstrip('/')}/kept"
-    if not storage.exists(spark, source):
+    kept = read_kept(spark, out_dir)
+    if kept is None:
         return
-    # Keeps state on the executors' disks, with changes written to the checkpoint.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    # All batches since the last run are read at once, so none is split.
-    kept = spark.readStream.schema(KEPT_ROW).option("recursiveFileLookup", "true").parquet(source)
     # The time of the micro-batch tells whether the first record is one of this batch.
     seen = kept.withColumn("seen", F.current_timestamp())
     first = seen.groupBy("payload").agg(F.min(F.struct(*ORDER_COLS, "seen", "name", "time", "link")).alias("first"), F.max("seen").alias("last_seen"))

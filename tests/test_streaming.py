@@ -9,6 +9,7 @@ from roadpulse.plans import ingest
 from roadpulse.sources import tables
 from roadpulse.streaming import jobs
 from roadpulse.streaming.feed_stream import outputs_for, read_epoch, run_available, store_first_deliveries
+from roadpulse.streaming.travel_times import travel_times, update_travel_times
 from tests.compare import assert_same_rows
 
 ALL = ["raw", "link_stats", "link_minute", "kept", "latest_state", "link_vehicles", "feed_monitor", "sessions"]
@@ -37,11 +38,13 @@ def streamed(request, spark, data_root):
         staged_df.where(F.col("part") == b).drop("part").coalesce(1).write.parquet(f"{landing}/b{b}")
     run_available(spark, landing, out, outputs_for(ALL), max_files_per_trigger=1, options={"recursiveFileLookup": "true"})
     store_first_deliveries(spark, out)
+    update_travel_times(spark, out)
     first_epoch = read_epoch(spark, out)
     for b in range(4, 7):
         staged_df.where(F.col("part") == b).drop("part").coalesce(1).write.parquet(f"{landing}/b{b}")
     run_available(spark, landing, out, outputs_for(ALL), max_files_per_trigger=1, options={"recursiveFileLookup": "true"})
     store_first_deliveries(spark, out)
+    update_travel_times(spark, out)
     return root, out, first_epoch
 
 
@@ -167,3 +170,51 @@ def test_slow_link_alerts(spark, data_root):
     exp = pd.DataFrame(expected, columns=["link", "minute", "avg_speed", "speed_n", "free_flow_speed"])
     got = jobs.stream_slow_link_alerts(spark, root).toPandas()
     assert_same_rows(got, exp)
+
+
+def _travel_times(rows):
+    """Passages by a plain walk over ``(name, time, sent order, link)``."""
+    found, last = {}, {}
+    seen = {}
+    for name, time, _, link in sorted(rows):
+        seen.setdefault((name, time), link)
+    for (name, time), link in seen.items():
+        before = last.get(name)
+        if before is None or before[1] != link:
+            if before:
+                found.setdefault((before[1], time.floor("5min")), []).append(int((time - before[0]).total_seconds()))
+            last[name] = (time, link)
+    return {key: (len(s), sum(s) / len(s), max(s)) for key, s in found.items()}
+
+
+def _stored_times(spark, out):
+    rows = travel_times(spark, out).toPandas().itertuples(index=False)
+    return {(r.link, r.exit_slot): (r.passages, pytest.approx(r.avg_seconds), r.max_seconds) for r in rows}
+
+
+def test_travel_times_match_whole_stream(spark, streamed):
+    root, out, _ = streamed
+    kept = _kept(spark, root).where("name is not null and link is not null").toPandas()
+    rows = zip(kept.name, kept.time, zip(kept.timestamp, kept.partition, kept.offset), kept.link)
+    assert _travel_times(rows) == _stored_times(spark, out) != {}
+
+
+def test_late_messages_correct_travel_times(spark, scratch):
+    # Made-up observations: (name, time, link), in batches.
+    batches = [
+        [("1", "10:00:00", "a"), ("1", "10:04:00", "b"), ("2", "23:59:00", "a")],
+        [("1", "10:01:00", "c"), ("1", "10:02:00", "a"), ("2", "23:59:00", "b")],
+        [("1", "10:04:00", "c"), ("1", "10:09:00", "a"), ("1", "10:03:00", "b")],
+    ]
+    sent, rows = 0, []
+    for n, batch in enumerate(batches):
+        made = []
+        for name, time, link in batch:
+            sent += 1
+            made.append((name, f"2025-03-03 {time}", sent, link))
+        part = spark.createDataFrame(made, "name string, time string, offset long, link string")
+        part = part.select(F.lit("2025-03-03").cast("timestamp").alias("timestamp"), F.lit(0).alias("partition"), "offset", F.lit("").alias("payload"), "name", F.col("time").cast("timestamp_ntz"), "link")
+        part.write.parquet(f"{scratch}/kept/batch_id={n}")
+        rows += [(r.name, r.time, r.offset, r.link) for r in part.toPandas().itertuples(index=False)]
+        update_travel_times(spark, scratch)
+        assert _stored_times(spark, scratch) == _travel_times(rows)
