@@ -1,7 +1,7 @@
 """Near-duplicate documents by one-permutation MinHash.
 
 1. One pass over the texts hashes every document's distinct word shingles once.
-   The hash's top bits choose one of ``BANDS * ROWS`` bins, and each bin keeps its
+   The hash's top bits choose one of ``BINS`` bins, and each bin keeps its
    smallest value. Empty bins borrow from bins that a fixed random order names
    (optimal densification), so every document has a full signature.
 2. Documents with equal shingle sets become one representative (smallest id).
@@ -14,7 +14,8 @@
    compared again, so that links do not depend on one choice of hubs.
 
 Candidates therefore grow with the number of documents, not with the square of a
-group. At a similarity of 0.85 a pair shares no band with a probability below 1e-4.
+group. Bands are as long as they can be for a pair at the asked similarity to share none
+with a probability of at most ``MISSED``.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 from roadpulse.llm.words import U64, batches, hash_words, mix, utf8
 from roadpulse.operators.components import connected_components
 
-ROWS, BANDS = 8, 32
-BINS = ROWS * BANDS
+BINS = 256
+MISSED = 2.5e-4
 DRAWN_HUBS = 4
 
 
@@ -77,10 +78,17 @@ def signatures(n: int, text: np.ndarray, found: np.ndarray) -> np.ndarray:
     return out
 
 
-def _bands(signature: np.ndarray) -> np.ndarray:
-    rows = signature.reshape(len(signature), BANDS, ROWS)
-    key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=U64), rows.shape[:2]).copy()
-    for k in range(ROWS):
+def band_rows(percent: int) -> int:
+    """Bins in a band for links of ``percent`` % or more; one if even that misses too many."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (BINS // rows)
+    return max((rows for rows in range(1, BINS + 1) if missed(rows) <= MISSED), default=1)
+
+
+def _bands(signature: np.ndarray, size: int) -> np.ndarray:
+    bands = BINS // size
+    rows = signature[:, : bands * size].reshape(len(signature), bands, size)
+    key = np.broadcast_to(np.arange(1, bands + 1, dtype=U64), rows.shape[:2]).copy()
+    for k in range(size):
         key = mix(key ^ rows[:, :, k]) * U64(0x9E3779B97F4A7C15)
     return key.view(np.int64)
 
@@ -93,19 +101,19 @@ def _grouped(batch: pa.RecordBatch, width: int, fold_case: bool):
         yield begin, end, text, found, np.searchsorted(text, np.arange(end - begin + 1))
 
 
-def _sign(width: int, fold_case: bool):
+def _sign(width: int, fold_case: bool, size: int):
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for begin, end, text, found, first in _grouped(batch, width, fold_case):
                 n = end - begin
-                keys = _bands(signatures(n, text, found))
+                keys = _bands(signatures(n, text, found), size)
                 sets = [hashlib.blake2b(found[first[i] : first[i + 1]].tobytes(), digest_size=16).digest() for i in range(n)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[begin:end],
                         pa.array(np.diff(first)),
                         pa.array(sets, pa.binary()),
-                        pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.ravel()),
+                        pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel()),
                     ],
                     names=["id", "n_shingles", "shingle_set", "bands"],
                 )
@@ -156,17 +164,17 @@ def _stars(members: DataFrame, *orders: Column) -> DataFrame:
     return met.select("a", F.explode("hubs.rep").alias("b")).distinct()
 
 
-def _joined_bands(bands: Column) -> Column:
+def _joined_bands(bands: Column, count: int) -> Column:
     """Keys of two and of three bands each: finer buckets, which only closer
     documents share."""
 
     def key(i: Column) -> Column:
-        step = 1 + (i / BANDS).cast("int")
-        second = bands[((i + step) % BANDS).cast("int")]
-        third = F.when(step > 4, bands[((i + 2 * step + 1) % BANDS).cast("int")])
-        return F.xxhash64(i, bands[(i % BANDS).cast("int")], second, third)
+        step = 1 + (i / count).cast("int")
+        second = bands[((i + step) % count).cast("int")]
+        third = F.when(step > 4, bands[((i + 2 * step + 1) % count).cast("int")])
+        return F.xxhash64(i, bands[(i % count).cast("int")], second, third)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(12 * BANDS - 1)), key)
+    return F.transform(F.sequence(F.lit(0), F.lit(12 * count - 1)), key)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,8 +195,9 @@ def near_duplicates(
     with a null id, whose component is null and which are kept. Rows that repeat
     an id count as one document. Other columns are ignored.
     """
+    size = band_rows(percent)
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    signed = texts.mapInArrow(_sign(width, fold_case), "id long, n_shingles long, shingle_set binary, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(_sign(width, fold_case, size), "id long, n_shingles long, shingle_set binary, bands array<long>").checkpoint()
 
     known = signed.where("id is not null and n_shingles > 0")
     copies = known.groupBy("shingle_set").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
@@ -200,7 +209,7 @@ def near_duplicates(
     placed = members.join(connected_components(links).withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     rest = placed.join(split, "bucket", "left_semi").select("rep", "component").distinct().checkpoint()
-    finer = copies.join(rest, "rep").select("rep", "component", F.explode(_joined_bands(F.col("bands"))).alias("bucket"))
+    finer = copies.join(rest, "rep").select("rep", "component", F.explode(_joined_bands(F.col("bands"), BINS // size)).alias("bucket"))
     apart = _stars(_members(finer), *[F.xxhash64("bucket", "rep", F.lit(i)) for i in range(DRAWN_HUBS)])
     late = _confirmed(apart, sets, percent)
 

@@ -55,6 +55,17 @@ def test_near_copies_share_a_component(docs):
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 5, 7: 5, 8: 8, 9: 9, 10: 10, 11: 9}
 
 
+def test_pairs_at_the_asked_similarity_are_found(spark):
+    draw, rows = np.random.default_rng(8), []
+    for pair in range(1500):
+        words = [f"w{k}" for k in draw.integers(0, 10**9, 204)]
+        # The last 22 of 204 words differ, so 178 of 222 shingles are shared: 80.2 %.
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:182] + [f"x{k}" for k in draw.integers(0, 10**9, 22)]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).toPandas().set_index("id")
+    assert (got.n_shingles == 200).all()
+    assert (got.component_id != got.index // 2 * 2).sum() <= 2
+
+
 def test_later_copies_of_lines_go(spark):
     rows = [(1, "a b c d\nx\nend"), (2, "new\na b c d\nx"), (3, "x"), (4, None), (5, "p q\nr s"), (6, "p q\nr s\n\nlast")]
     got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
