@@ -111,6 +111,16 @@ def test_other_records_under_a_used_batch_id_are_stored(spark, data_root, scratc
     assert raw_rows.count() == raw_rows.select("seq").distinct().count() == stored[0] + stored[1]
 
 
+def test_a_task_of_the_ingest_holds_few_messages(spark, data_root, scratch, monkeypatch):
+    """However long the topic, rows are stored from partitions of bounded size."""
+    records = spark.read.schema(schemas.FEED_RECORDS).parquet(tables.table_path(f"{data_root}/sf0.001", "feed_records"))
+    size = records.agg(F.sum(F.octet_length("value"))).first()[0]
+    monkeypatch.setattr(tables, "PART_BYTES", size // 20)
+    stored = ingest.run_ingest(spark, records, scratch)["stored"]
+    largest = spark.read.parquet(f"{scratch}/raw").groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < stored / 8
+
+
 def test_ingested_rows_answer_the_route_question(spark, data_root, scratch):
     records = spark.read.schema(schemas.FEED_RECORDS).parquet(tables.table_path(f"{data_root}/sf0.001", "feed_records"))
     ingest.run_ingest(spark, records, scratch)
