@@ -36,7 +36,7 @@ from roadpulse.functions.timefmt import minute_of, wall_clock
 from roadpulse.plans.ingest import ORDER_COLS, RAW_COLUMNS, link_stats_of, order_key
 from roadpulse.sources import storage
 from roadpulse.sources.sinks import with_seq
-from roadpulse.sources.tables import spread
+from roadpulse.sources.tables import in_parts, message_bytes
 
 DEFAULT_TRIGGER = "2 seconds"
 
@@ -126,7 +126,8 @@ class FeedIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_payload(spread(batch.select(*ORDER_COLS, "value"))).persist()
+        records = batch.select(*ORDER_COLS, "value")
+        decoded = decode_payload(in_parts(records, records.agg(message_bytes()).first()[0])).persist()
         try:
             epoch = self._epoch_for(spark, decoded)
             if epoch is None:

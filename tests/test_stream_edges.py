@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.sources import tables
 from roadpulse.streaming import jobs
 from roadpulse.streaming.feed_stream import outputs_for, read_epoch, run_available
 
@@ -66,3 +67,17 @@ def test_gating_across_batches_and_restart(spark, scratch):
     assert metrics.rejected == 2 and metrics.before_start == 3
     stats = {(r.link, r.time): r.vcount for r in spark.read.parquet(f"{out}/link_stats").collect()}
     assert stats == {("E1I4", 5): 1, ("E1I4", 10): 1, ("E1I4", 15): 1}
+
+
+def test_a_task_of_the_stream_holds_few_messages(spark, scratch, monkeypatch):
+    """A micro-batch of any length is kept in memory in partitions of bounded size."""
+    rows = [marker("21/06/2024 16:20:00")] + [msg(f"v{i}", "21/06/2024 16:20:05") for i in range(2000)]
+    records(spark, rows, 0).coalesce(1).write.parquet(f"{scratch}/landing")
+    monkeypatch.setattr(tables, "PART_BYTES", len(msg("v1000", "21/06/2024 16:20:05")) * 50)
+    sizes = []
+
+    def output(kept, batch_id, epoch, out_dir):
+        sizes.extend(r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect())
+
+    run_available(spark, f"{scratch}/landing", f"{scratch}/out", {"raw": output})
+    assert sum(sizes) == 2000 and max(sizes) < 200
