@@ -63,14 +63,18 @@ def with_run_day(df: DataFrame) -> DataFrame:
     return df.withColumn("run_day", F.to_date("time"))
 
 
+def is_step_row(step: int = DEFAULT_STEP) -> Column:
+    """True for log rows on sampling steps whose link is known and not an off-road state."""
+    return (F.col("t") % step == 0) & F.col("link").isNotNull() & ~F.col("link").isin(*OFF_ROAD_STATES)
+
+
 def step_rows(log: DataFrame, step: int = DEFAULT_STEP, keys: tuple[str, ...] = ("name", "t")) -> DataFrame:
     """On-road log rows on sampling steps, one per ``keys``.
 
     Rows whose t is a multiple of ``step`` and whose link is known and not an
     off-road state; rows that repeat the keys are copies and count once.
     """
-    keep = (F.col("t") % step == 0) & F.col("link").isNotNull() & ~F.col("link").isin(*OFF_ROAD_STATES)
-    return log.where(keep).dropDuplicates(list(keys))
+    return log.where(is_step_row(step)).dropDuplicates(list(keys))
 
 
 def feed_log_rows(log: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:

@@ -9,17 +9,19 @@ a tenth of all rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.joins import broadcast_if_small
-from roadpulse.operators.observations import DEFAULT_STEP, OFF_ROAD_STATES, step_rows
+from roadpulse.operators.observations import DEFAULT_STEP, OFF_ROAD_STATES, is_step_row, step_rows
 from roadpulse.operators.ranking import top_k_with_ties
 from roadpulse.operators.sequences import change_points, run_heads, step_bucket, with_neighbor, with_running_count
 from roadpulse.sources import tables
 
 # Speed below which a vehicle on a link counts as queued, in m/s.
 QUEUE_SPEED = 2.0
+# Seconds of a vehicle's log that are put in order together.
+PART_SECONDS = 600
 
 
 def _steps(spark: SparkSession, root: str) -> DataFrame:
@@ -141,25 +143,42 @@ def vehicle_link_sequence(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("changes", (F.size("links") - 1).cast("int"))
 
 
-def stops_of(steps: DataFrame, vehicle: list[str], last: str | None = None) -> DataFrame:
+def stretches_of(log: DataFrame, vehicle: list[str]) -> DataFrame:
+    """Step rows summed up: a row for each time in which a vehicle stays on one link and
+    moves, or stands still at consecutive steps with speed exactly 0, cut every
+    ``PART_SECONDS``.
+
+    The log is shuffled once, and what follows works on far fewer rows. Each
+    ``(vehicle, part)`` is ordered by itself, so no vehicle fills a task."""
+    still = F.coalesce(F.col("v") == 0, F.lit(False))
+    rows = log.where(is_step_row()).select(*vehicle, "t", "link", still.alias("still"), step_bucket("t", PART_SECONDS).alias("part"))
+    w = Window.partitionBy(*vehicle, "part").orderBy("t")
+    # Rows of equal time are copies.
+    rows = rows.withColumn("gap", F.col("t") - F.lag("t").over(w)).where("gap is null or gap > 0")
+    goes_on = (F.lag("link").over(w) == F.col("link")) & (F.lag("still").over(w) == F.col("still")) & (~F.col("still") | (F.col("gap") == DEFAULT_STEP))
+    rows = rows.withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("stretch", F.sum("begins").over(w))
+    return rows.groupBy(*vehicle, "part", "stretch", "link", "still").agg(
+        F.min("t").alias("start_t"), F.max("t").alias("end_t"), F.count(F.lit(1)).alias("steps")
+    ).drop("stretch")
+
+
+def stops_of(stretches: DataFrame, vehicle: list[str], last: str | None = None) -> DataFrame:
     """Periods of standing still: maximal runs of consecutive steps (each 5 s
     after the previous step row) with speed exactly 0. ``last`` names a column whose
     value at the end of the stop is added as ``last_<column>``."""
-    bucket = step_bucket("t")
-    prev = with_neighbor(steps, vehicle, ["t"], bucket, ["t", "v"], "previous", "_p_")
-    stopped = F.col("v") == 0
-    continues = F.coalesce(F.col("_p_v") == 0, F.lit(False)) & (F.col("t") - F.col("_p_t") == DEFAULT_STEP)
-    flagged = prev.withColumn("_starts", F.coalesce(stopped & ~F.coalesce(continues, F.lit(False)), F.lit(False)))
-    numbered = with_running_count(flagged, vehicle, ["t"], bucket, "_starts", "_stop")
+    order, part = ["start_t"], F.col("part")
+    prev = with_neighbor(stretches, vehicle, order, part, ["end_t", "still"], "previous", "_p_")
+    continues = F.coalesce(F.col("_p_still") & (F.col("start_t") - F.col("_p_end_t") == DEFAULT_STEP), F.lit(False))
+    numbered = with_running_count(prev.withColumn("_starts", F.col("still") & ~continues), vehicle, order, part, "_starts", "_stop")
     return (
-        numbered.where(F.coalesce(stopped, F.lit(False)))
+        numbered.where("still")
         .groupBy(*vehicle, "_stop")
         .agg(
-            F.min("t").alias("start_t"),
-            F.max("t").alias("end_t"),
-            F.count(F.lit(1)).alias("steps"),
-            F.min_by("link", "t").alias("link"),
-            *([F.max_by(last, "t").alias(f"last_{last}")] if last else []),
+            F.min("start_t").alias("start_t"),
+            F.max("end_t").alias("end_t"),
+            F.sum("steps").alias("steps"),
+            F.min_by("link", "start_t").alias("link"),
+            *([F.max_by(last, "start_t").alias(f"last_{last}")] if last else []),
         )
         .drop("_stop")
     )
@@ -167,7 +186,7 @@ def stops_of(steps: DataFrame, vehicle: list[str], last: str | None = None) -> D
 
 def stopped_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Every vehicle's stops in the trajectory log."""
-    return stops_of(_steps(spark, root).select("name", "t", "link", "v"), ["name"])
+    return stops_of(stretches_of(tables.sim_log(spark, root), ["name"]), ["name"])
 
 
 def all_runs(spark: SparkSession, root: str) -> DataFrame:

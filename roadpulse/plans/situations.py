@@ -14,7 +14,7 @@ from roadpulse.operators.observations import DEFAULT_STEP, observations, step_ro
 from roadpulse.operators.ranking import exact_mean
 from roadpulse.operators.sequences import minute_bucket, next_run, step_bucket, with_neighbor, with_running_count, with_runs
 from roadpulse.plans.raw import congested_link_minutes
-from roadpulse.plans.simlog import QUEUE_SPEED, all_runs, full_links, stops_of
+from roadpulse.plans.simlog import QUEUE_SPEED, all_runs, full_links, stops_of, stretches_of
 from roadpulse.plans.vehicles import accelerations_of, vehicle_obs
 from roadpulse.sources import tables
 from roadpulse.sources.storage import materialize, scratch_dir
@@ -59,28 +59,30 @@ def traffic_jams(spark: SparkSession, root: str, ratio: float = 0.5, min_samples
 def blocked_stops(spark: SparkSession, root: str) -> DataFrame:
     """Stops of vehicles whose next link was full for some of the time, with the period
     for which it was full. The single log has a null run."""
-    vehicle = ["run", "name"]
-    steps = step_rows(all_runs(spark, root), keys=("run", "name", "t")).select(*vehicle, "t", "link", "v")
-    steps = with_runs(steps, vehicle, ["t"], step_bucket("t"), "link", "visit")
-    steps = materialize(steps, scratch_dir(spark, "blocked_stops"))
-    visits = steps.groupBy(*vehicle, "visit").agg(F.max("t").alias("left_t"), F.first("link").alias("at_link"))
+    vehicle, folder = ["run", "name"], scratch_dir(spark, "blocked_stops")
+    stretches = materialize(stretches_of(all_runs(spark, root), vehicle), f"{folder}/stretches")
+    stretches = with_runs(stretches, vehicle, ["start_t"], F.col("part"), "link", "visit")
+    stretches = materialize(stretches, f"{folder}/visits")
+    visits = stretches.groupBy(*vehicle, "visit").agg(F.max("end_t").alias("left_t"), F.first("link").alias("at_link"))
     visits = next_run(visits, vehicle, "visit", ["at_link"], "next_")
     visits = next_run(visits, vehicle, "visit", ["next_at_link"], "then_").withColumnRenamed("then_next_at_link", "then_link")
 
-    stops = stops_of(steps, vehicle, last="visit")
+    stops = stops_of(stretches, vehicle, last="visit")
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"w.{c}")) for c in vehicle] + [F.col("s.last_visit") == F.col("w.visit")]
     stops = stops.alias("s").join(visits.alias("w"), same).select("s.*", "at_link", "left_t", "next_at_link", "then_link")
     # A vehicle may have stood still on a second link already, and may return to the first.
     other = lambda c: F.when(F.col(c) != F.col("link"), F.col(c))
     next_link = F.coalesce(F.when(F.col("left_t") > F.col("end_t"), other("at_link")), other("next_at_link"), other("then_link"))
     stops = stops.select(*vehicle, "start_t", "end_t", "link", next_link.alias("next_link")).where("next_link is not null")
+    stops = materialize(stops, f"{folder}/stops")
 
     place = ["run", "next_link"]
-    full = full_links(spark, root).select("run", F.col("link").alias("next_link"), "t")
+    full = materialize(full_links(spark, root).select("run", F.col("link").alias("next_link"), "t"), f"{folder}/full")
     before = with_neighbor(full, place, ["t"], step_bucket("t"), ["t"], "previous", "p_")
     begins = F.coalesce(F.col("t") - F.col("p_t") != DEFAULT_STEP, F.lit(True))
     blockages = with_running_count(before.withColumn("begins", begins), place, ["t"], step_bucket("t"), "begins", "blockage")
     blockages = blockages.groupBy(*place, "blockage").agg(F.min("t").alias("blocked_from"), F.max("t").alias("blocked_to"))
+    blockages = materialize(blockages, f"{folder}/blockages")
     met = overlap_join(stops, blockages, place, ("start_t", "end_t"), ("blocked_from", "blocked_to"))
     common = F.least("end_t", "blocked_to") - F.greatest("start_t", "blocked_from") + DEFAULT_STEP
     return met.select("run", "name", "start_t", "end_t", "link", "next_link", "blocked_from", "blocked_to", common.alias("shared_seconds"))

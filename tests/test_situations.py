@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.asof import join_last_before
 from roadpulse.operators.intervals import overlap_join
 from roadpulse.plans import network, raw, situations, summaries
+from roadpulse.plans.simlog import stops_of, stretches_of
 from roadpulse.sources import tables
 from tests.compare import assert_same_rows
 
@@ -28,6 +29,17 @@ def test_overlapping_intervals_pair_once(spark):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_log_rows_are_summed_up_before_stops_are_sought(spark):
+    """Two stops on two links, one over a cut, with copies, a gap and an unknown speed."""
+    steps = [(t, "A", 9.0) for t in range(0, 500, 5)] + [(t, "A", 0.0) for t in range(500, 700, 5)] + [(t, "B", 0.0) for t in range(700, 800, 5)]
+    steps += [(800, "B", None), (805, "B", 0.0), (815, "B", 0.0), (820, "trip_end", 0.0)]
+    log = spark.createDataFrame([(None, "1", *row) for row in steps * 2], "run long, name string, t long, link string, v double")
+    stretches = stretches_of(log, ["run", "name"])
+    got = sorted(tuple(r) for r in stops_of(stretches, ["run", "name"]).select("start_t", "end_t", "steps", "link").collect())
+    assert got == [(500, 795, 60, "A"), (805, 805, 1, "B"), (815, 815, 1, "B")]
+    assert stretches.count() == 7
+
+
 def test_last_state_before_each_row(spark):
     """States far back, at the same time, after all rows, and of a null key."""
     draw = np.random.default_rng(6)
